@@ -1,0 +1,94 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+
+These statements restate the rules of the jobs in plain SQL over the input
+tables registered as views under their own names.  The test suite runs them
+with DuckDB on small collections and compares the Spark results with them.
+They are specifications, not the implementation: the Spark jobs do not use them.
+"""
+
+# A sparse number: digits with optional point and exponent, or NaN/Infinity.
+_NUM = r"[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)"
+
+# Parse and validate sparse records of a table with a ``value`` column.
+# {src} is a relation with the key columns and ``value``; {keys} lists them.
+_SPARSE = r"""
+s1 AS (SELECT {keys}, value,
+         string_split(regexp_replace(regexp_replace(value, '\r+$', ''), '\t+$', ''), chr(9)) AS f
+       FROM {src}),
+s2 AS (SELECT {keys}, value, f[1] AS id, len(f) = 2 AS accepted,
+         CASE WHEN len(f) = 2 THEN list_filter(string_split(f[2], ','), lambda p: p <> '') END AS pieces
+       FROM s1),
+s3 AS (SELECT *, list_transform(pieces, lambda p: string_split(p, ':')) AS kv FROM s2),
+s4 AS (SELECT *,
+         CASE WHEN NOT accepted THEN 'field_count'
+              WHEN len(pieces) = 0 THEN 'empty'
+              WHEN list_bool_or(list_transform(kv, lambda a: len(a) <> 2
+                     OR NOT regexp_full_match(a[1], '[+-]?[0-9]+')
+                     OR NOT regexp_full_match(a[2], '""" + _NUM + r"""'))) THEN 'malformed'
+              WHEN list_bool_or(list_transform(kv, lambda a: TRY_CAST(a[1] AS BIGINT) IS NULL
+                     OR TRY_CAST(a[1] AS BIGINT) < 0 OR TRY_CAST(a[1] AS BIGINT) > 4095)) THEN 'bin_range'
+              WHEN list_bool_or(list_transform(kv, lambda a: isnan(CAST(a[2] AS DOUBLE))
+                     OR CAST(a[2] AS DOUBLE) < 0 OR CAST(a[2] AS DOUBLE) > 1)) THEN 'weight_range'
+              WHEN len(list_distinct(list_transform(kv, lambda a: CAST(a[1] AS BIGINT)))) <> len(kv)
+                THEN 'duplicate_bin'
+         END AS reject_reason
+       FROM s3),
+{name} AS (SELECT {keys}, value, id, accepted, reject_reason,
+         CASE WHEN reject_reason IS NULL THEN list_sort(list_transform(kv, lambda a:
+           {{'bin': CAST(a[1] AS INTEGER), 'weight': CAST(a[2] AS DOUBLE)}})) END AS features
+       FROM s4)
+"""
+
+
+def sparse_cte(name: str, src: str, keys: str) -> str:
+    """CTE text defining ``name`` as parsed records of ``src``."""
+    body = _SPARSE.format(src=src, keys=keys, name=name)
+    return body.replace("s1 AS", f"{name}_s1 AS").replace("FROM s1", f"FROM {name}_s1") \
+        .replace("s2 AS", f"{name}_s2 AS").replace("FROM s2", f"FROM {name}_s2") \
+        .replace("s3 AS", f"{name}_s3 AS").replace("FROM s3", f"FROM {name}_s3") \
+        .replace("s4 AS", f"{name}_s4 AS").replace("FROM s4", f"FROM {name}_s4")
+
+
+# Distinct arrivals, parsed corpus, valid subsets, centers and routing.
+BASE = (
+    "WITH arrivals AS (SELECT DISTINCT ON (seq) seq, value FROM query_lines),\n"
+    "feat AS (SELECT row_number() OVER () AS rn, value FROM feature_lines),\n"
+    + sparse_cte("qparsed", "arrivals", "seq") + ",\n"
+    + sparse_cte("fparsed", "feat", "rn") + r""",
+vq AS (SELECT seq, id AS query_id, features FROM qparsed WHERE reject_reason IS NULL),
+corpus AS (SELECT rn, id, features FROM fparsed WHERE reject_reason IS NULL),
+centers AS (SELECT cluster_idx AS cluster, cluster_center AS center FROM model_centers),
+cnorm AS (SELECT cluster, list_sum(list_transform(center, lambda x: x * x)) AS n2 FROM centers),
+csparse AS (SELECT cluster, i - 1 AS bin, center[i] AS c
+            FROM centers, range(1, 4097) t(i)),
+corpus_e AS (SELECT rn, e.bin AS bin, e.weight AS w FROM (SELECT rn, unnest(features) AS e FROM corpus)),
+corpus_d AS (SELECT c.rn, n.cluster,
+               round(n.n2 + coalesce(sum(c.w * (c.w - 2 * s.c)), 0), 9) AS sqdist
+             FROM corpus_e c JOIN csparse s ON s.bin = c.bin JOIN cnorm n ON n.cluster = s.cluster
+             GROUP BY c.rn, n.cluster, n.n2),
+labels AS (SELECT rn, arg_min(cluster, (sqdist, cluster)) AS cluster FROM corpus_d GROUP BY rn),
+vq_e AS (SELECT seq, e.bin AS bin, e.weight AS w FROM (SELECT seq, unnest(features) AS e FROM vq)),
+vq_d AS (SELECT q.seq, n.cluster,
+           round(n.n2 + coalesce(sum(q.w * (q.w - 2 * s.c)), 0), 9) AS sqdist
+         FROM vq_e q JOIN csparse s ON s.bin = q.bin JOIN cnorm n ON n.cluster = s.cluster
+         GROUP BY q.seq, n.cluster, n.n2),
+probes AS (SELECT seq, cluster, sqdist,
+             row_number() OVER (PARTITION BY seq ORDER BY sqdist, cluster) AS probe_rank
+           FROM vq_d)
+"""
+)
+
+# Probed search with nprobe 3 and top_n 9.
+SEARCH_BATCH = BASE + r""",
+cand AS (SELECT p.seq, c.rn, c.id FROM probes p JOIN labels l ON l.cluster = p.cluster
+         JOIN corpus c ON c.rn = l.rn WHERE p.probe_rank <= 3),
+shared AS (SELECT x.seq, x.rn, sum(least(q.w, h.w)) AS s
+           FROM cand x JOIN vq_e q ON q.seq = x.seq JOIN corpus_e h ON h.rn = x.rn AND h.bin = q.bin
+           GROUP BY x.seq, x.rn),
+scored AS (SELECT x.seq, x.id, round(1 - coalesce(s.s, 0), 9) AS distance
+           FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
+SELECT v.seq, v.query_id, r.rank, r.id, r.distance
+FROM (SELECT seq, id, distance,
+        CAST(row_number() OVER (PARTITION BY seq ORDER BY distance, id) AS INTEGER) AS rank
+      FROM scored QUALIFY rank <= 9) r JOIN vq v USING (seq)
+"""
