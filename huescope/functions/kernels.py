@@ -100,9 +100,14 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
             top = np.broadcast_to(np.arange(n_cand), (b - a, n_cand))
         cutoff = np.take_along_axis(ticks, top, axis=1).max(axis=1)
         r_idx, s_idx = np.nonzero(ticks <= cutoff[:, None] + 2)
-        exact = np.empty(len(r_idx))
-        for j, (r, s) in enumerate(zip(r_idx.tolist(), cand[s_idx].tolist())):
-            exact[j] = round_half_up(1.0 - math.fsum(mins[r, h_off[s]:h_off[s + 1]].tolist()),
+        h_idx = cand[s_idx]
+        approx = 1.0 - shared[r_idx, h_idx]
+        scaled = approx * 10.0 ** digits
+        exact = np.floor(scaled + 0.5) / 10.0 ** digits + 0.0
+        # Only a value within rounding noise of a half unit needs the exact sum.
+        for j in np.flatnonzero(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-4).tolist():
+            r, h = int(r_idx[j]), int(h_idx[j])
+            exact[j] = round_half_up(1.0 - math.fsum(mins[r, h_off[h]:h_off[h + 1]].tolist()),
                                      digits)
         # Rank survivors exactly: by row, distance, id; keep top_n per row.
         srt = np.lexsort((cand_rank[s_idx], exact, r_idx))
@@ -119,3 +124,46 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         "id": pa.array(out_id, pa.string()),
         "distance": pa.array(np.concatenate(out_d), pa.float64()),
     }, schema=schema)
+
+
+def round_array(x: np.ndarray, digits: int) -> np.ndarray:
+    """Vectorised ``round_half_up``: fast path, exact text-based rounding near ties."""
+    scaled = x * 10.0 ** digits
+    out = np.floor(scaled + 0.5) / 10.0 ** digits
+    frac = scaled - np.floor(scaled)
+    near = np.abs(frac - 0.5) < 1e-4
+    for i in np.flatnonzero(near):
+        out.flat[i] = round_half_up(float(x.flat[i]), digits)
+    return out + 0.0
+
+
+def route_batch(batch: pa.RecordBatch, centers: np.ndarray, norms: np.ndarray,
+                cluster_ids: np.ndarray, nprobe: int, digits: int) -> tuple:
+    """Nearest ``nprobe`` centers of each sparse row of a batch.
+
+    ``centers`` is ``float64[k, dim]``.  Squared distance is
+    ``|h|^2 + |c|^2 - 2 h.c``; the dot products come from one matrix product
+    per block of rows (each block made dense only while it is multiplied).
+    Distances are rounded to ``digits`` and ties go to the lower cluster id.
+    Returns ``(clusters, sqdists)`` as ``[rows, min(nprobe, k)]`` arrays.
+    """
+    off, bins = _flat(batch.column("_bins"))
+    _, w = _flat(batch.column("_w"))
+    bins = bins.astype(np.int64)
+    n = batch.num_rows
+    k, dim = centers.shape
+    keep = min(nprobe, k)
+    rows_all = np.repeat(np.arange(n), np.diff(off))
+    h2 = np.bincount(rows_all, weights=w * w, minlength=n)
+    d = np.empty((n, k))
+    ct = np.ascontiguousarray(centers.T)
+    step = max(1, _BLOCK // max(1, dim))
+    for a in range(0, n, step):
+        b = min(n, a + step)
+        dense = np.zeros((b - a, dim))
+        lo, hi = off[a], off[b]
+        dense[rows_all[lo:hi] - a, bins[lo:hi]] = w[lo:hi]
+        d[a:b] = h2[a:b, None] + norms[None, :] - 2.0 * (dense @ ct)
+    d = round_array(d, digits)
+    order = np.lexsort((np.broadcast_to(cluster_ids, d.shape), d), axis=1)[:, :keep]
+    return cluster_ids[order], np.take_along_axis(d, order, axis=1)

@@ -8,16 +8,19 @@ never throws on bad input: a malformed line gets a reject reason instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huescope.schema import DIM
+from huescope.schema import DIM, FEATURES
 
 # A bin is a decimal integer with an optional sign.
 INT_RE = r"^[+-]?[0-9]+$"
 # A weight is a decimal number: digits with an optional point and exponent,
 # or NaN / Infinity, with an optional sign and no spaces.
 NUM_RE = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+# A whole payload: comma-separated pieces, each empty or ``bin:weight``.
+_PIECE = r"[+-]?[0-9]+:[+-]?(?:NaN|Infinity|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
+PAYLOAD_RE = r"^(?:" + _PIECE + r")?(?:,(?:" + _PIECE + r")?)*$"
 # A dense field is read the way Java reads a double: surrounding white space
 # allowed, and an optional float/double type suffix.
 DENSE_NUM_RE = (r"^\s*[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\s*$")
@@ -44,35 +47,39 @@ def ack(query_id: Column, accepted: Column) -> Column:
                     .otherwise(F.lit(" wrong dimension")))
 
 
-def parse_sparse(payload: Column, dim: int = DIM) -> tuple[Column, Column]:
-    """Parse ``bin:weight,...`` into (features, reason) column expressions.
+def parse_sparse(df: DataFrame, payload: str, dim: int = DIM) -> DataFrame:
+    """Add ``features`` and ``reject_reason`` parsed from the ``payload`` column.
 
-    ``reason`` is null for a valid payload; ``features`` is then sorted by bin.
-    ``payload`` null means the line was not admitted.
+    ``reject_reason`` is null for a valid payload, whose ``features`` are then
+    sorted by bin; ``payload`` null means the line was not admitted.  The
+    payload's syntax is checked with one regular expression; each further step
+    is its own projection over named columns, so every intermediate array is
+    computed once per row.
     """
-    pieces = F.filter(F.split(payload, ",", -1), lambda p: p != F.lit(""))
-    kv = F.transform(pieces, lambda p: F.split(p, ":", -1))
-    malformed = F.exists(kv, lambda a: (F.size(a) != 2)
-                         | ~F.coalesce(F.get(a, 0).rlike(INT_RE), F.lit(False))
-                         | ~F.coalesce(F.get(a, 1).rlike(NUM_RE), F.lit(False)))
-    entries = F.transform(kv, lambda a: F.struct(
-        F.get(a, 0).try_cast("bigint").alias("bin"),
-        F.get(a, 1).try_cast("double").alias("weight")))
-    bad_bin = F.exists(entries, lambda e: e["bin"].isNull() | (e["bin"] < 0)
-                       | (e["bin"] >= F.lit(dim)))
-    bad_weight = F.exists(entries, lambda e: e["weight"].isNull() | F.isnan(e["weight"])
-                          | (e["weight"] < 0) | (e["weight"] > 1))
-    bins = F.transform(entries, lambda e: e["bin"])
+    pl = F.col(payload)
+    df = df.select("*", F.array_remove(F.split(pl, ",", -1), "").alias("_pieces"),
+                   pl.rlike(PAYLOAD_RE).alias("_wellformed"))
+    df = df.withColumn("_entries", F.when(F.col("_wellformed"), F.transform(
+        "_pieces", lambda p: F.struct(
+            F.substring_index(p, ":", 1).try_cast("bigint").alias("bin"),
+            F.substring_index(p, ":", -1).try_cast("double").alias("weight")))))
+    bins, weights = F.col("_entries")["bin"], F.col("_entries")["weight"]
+    bad_bin = ((F.size(F.array_compact(bins)) != F.size(bins))
+               | (F.array_min(bins) < 0) | (F.array_max(bins) >= F.lit(dim)))
+    # Spark orders NaN above every number, so a NaN weight fails the upper bound.
+    bad_weight = ((F.size(F.array_compact(weights)) != F.size(weights))
+                  | (F.array_min(weights) < 0) | (F.array_max(weights) > 1))
     duplicate = F.size(F.array_distinct(bins)) != F.size(bins)
-    reason = (F.when(payload.isNull(), F.lit("field_count"))
-              .when(F.size(pieces) == 0, F.lit("empty"))
-              .when(malformed, F.lit("malformed"))
-              .when(bad_bin, F.lit("bin_range"))
-              .when(bad_weight, F.lit("weight_range"))
-              .when(duplicate, F.lit("duplicate_bin")))
-    features = F.when(reason.isNull(), F.array_sort(F.transform(entries, lambda e: F.struct(
-        e["bin"].cast("int").alias("bin"), e["weight"].alias("weight")))))
-    return features, reason
+    df = df.withColumn("reject_reason",
+                       F.when(pl.isNull(), F.lit("field_count"))
+                       .when(F.size("_pieces") == 0, F.lit("empty"))
+                       .when(~F.col("_wellformed"), F.lit("malformed"))
+                       .when(bad_bin, F.lit("bin_range"))
+                       .when(bad_weight, F.lit("weight_range"))
+                       .when(duplicate, F.lit("duplicate_bin")))
+    df = df.withColumn("features", F.when(F.col("reject_reason").isNull(), F.sort_array(
+        F.col("_entries").cast(FEATURES))))
+    return df.drop("_pieces", "_wellformed", "_entries")
 
 
 def java_float_text(weight: Column) -> Column:

@@ -1,20 +1,24 @@
 """K-means centers: routing histograms to clusters, costs and cluster sizes.
 
-The centers of a model are few (``k`` rows of ``dim`` doubles), so they are
-gathered into one row, its size checked against a limit, and broadcast.  Each
-histogram row then computes its squared distance to every center in one
-expression over its own non-zero bins:
+The centers of a model are few (``k`` rows of ``dim`` doubles).  Their size is
+checked, and if they fit the limit they are broadcast as one dense matrix;
+each histogram row then gets its squared distance to every center from its
+own non-zero bins only:
 
     |h - c|^2 = |c|^2 + sum over non-zero bins i of h_i * (h_i - 2 c_i)
 
-which touches only the bins the histogram holds.  Distances are rounded before
-comparison and ties go to the lower cluster id, so routing is deterministic.
+computed map-side in Arrow batches with NumPy.  A model too large for one
+broadcast is routed slice by slice, each slice within the limit, keeping the
+best ``nprobe`` so far and checkpointing between slices.  Distances are
+rounded before comparison and ties go to the lower cluster id, so routing is
+deterministic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from huescope.schema import K, MAX_ITER, ROUND_DIGITS
@@ -30,66 +34,99 @@ def centers_from_model_table(model_centers: DataFrame) -> DataFrame:
                                 F.col("cluster_center").alias("center"))
 
 
-def _bank_slices(centers: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """One-row DataFrames, each holding a slice of the centers as an array.
-
-    The number of centers and their dimension are checked first (a one-row
-    aggregate), so a broadcast never exceeds ``max_bytes``.
-    """
-    stats = centers.agg(F.count(F.lit(1)).alias("k"), F.max(F.size("center")).alias("dim"),
-                        F.min("cluster").alias("lo"), F.max("cluster").alias("hi")).first()
-    k, dim = int(stats["k"]), int(stats["dim"] or 0)
-    if k == 0:
-        raise ValueError("no centers")
-    per_slice = max(1, max_bytes // max(1, dim * 8))
-    n_slices = -(-k // per_slice)
-    with_norm = centers.select(
-        "cluster",
-        F.aggregate("center", F.lit(0.0).cast("double"), lambda s, c: s + c * c).alias("norm2"),
-        "center")
-    if n_slices == 1:
-        parts = [with_norm]
-    else:
-        # Slice by cluster id rank so each slice holds at most per_slice centers.
-        ranked = with_norm.withColumn(
-            "_slice", F.floor((F.dense_rank().over(Window.orderBy("cluster")) - 1) / per_slice))
-        parts = [ranked.where(F.col("_slice") == i).drop("_slice") for i in range(n_slices)]
-    return [p.agg(F.collect_list(F.struct("cluster", "norm2", "center")).alias("_bank"))
-            for p in parts]
-
-
-def _sqdists(features: str, bank: str = "_bank") -> F.Column:
-    """Array of ``(sqdist, cluster)``, one per center of the bank, rounded."""
-    return F.transform(F.col(bank), lambda c: F.struct(
-        F.round(c["norm2"] + F.aggregate(
-            F.col(features), F.lit(0.0).cast("double"),
-            lambda s, e: s + e["weight"] * (e["weight"] - 2 * F.coalesce(
-                F.get(c["center"], e["bin"]), F.lit(0.0)))), ROUND_DIGITS).alias("sqdist"),
-        c["cluster"].alias("cluster")))
+def _center_stats(centers: DataFrame) -> tuple[int, int]:
+    """Number and dimension of the centers, from a one-row aggregate."""
+    stats = centers.agg(F.count(F.lit(1)).alias("k"),
+                        F.max(F.size("center")).alias("dim")).first()
+    return int(stats["k"]), int(stats["dim"] or 0)
+
+
+def _center_matrix(centers: DataFrame, dim: int):
+    """Cluster ids and a dense ``float64[k, dim]`` matrix (callers check the size)."""
+    import numpy as np
+    table = centers.select("cluster", "center").orderBy("cluster").toArrow()
+    ids = np.asarray(table.column("cluster").to_numpy(), dtype=np.int32)
+    mat = np.zeros((table.num_rows, dim))
+    for i, vec in enumerate(table.column("center").to_pylist()):
+        mat[i, :len(vec)] = vec
+    return ids, mat
+
+
+def _route_partitions(batches, bank, nprobe, digits, passthrough, out):
+    import numpy as np
+    import pyarrow as pa
+    from huescope.functions.kernels import route_batch
+    ids, mat = bank.value
+    norms = (mat * mat).sum(axis=1)
+    fields = [pa.field("sqdist", pa.float64()), pa.field("cluster", pa.int32())]
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        clusters, dists = route_batch(batch, mat, norms, ids, nprobe, digits)
+        keep = clusters.shape[1]
+        flat = pa.StructArray.from_arrays(
+            [pa.array(dists.ravel()), pa.array(clusters.ravel().astype(np.int32))],
+            fields=fields)
+        offsets = pa.array(np.arange(0, batch.num_rows * keep + 1, keep, dtype=np.int32))
+        cols = [batch.column(c) for c in passthrough] + [pa.ListArray.from_arrays(offsets, flat)]
+        yield pa.RecordBatch.from_arrays(cols, names=list(passthrough) + [out])
+
+
+_PROBE_TYPE = T.ArrayType(T.StructType([T.StructField("sqdist", T.DoubleType()),
+                                        T.StructField("cluster", T.IntegerType())]))
+
+
+def _route_slice(df: DataFrame, centers: DataFrame, dim: int, nprobe: int, features: str,
+                 out: str) -> DataFrame:
+    from functools import partial
+    spark = df.sparkSession
+    # One broadcast per centers DataFrame, reused by every routing over it.
+    bank = getattr(centers, "_huescope_bank", None)
+    if bank is None:
+        bank = spark.sparkContext.broadcast(_center_matrix(centers, dim))
+        centers._huescope_bank = bank
+    cols = df.columns
+    staged = df.select("*", F.col(features)["bin"].alias("_bins"),
+                       F.col(features)["weight"].alias("_w"))
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, _PROBE_TYPE)])
+    fn = partial(_route_partitions, bank=bank, nprobe=nprobe, digits=ROUND_DIGITS,
+                 passthrough=cols, out=out)
+    return staged.mapInArrow(fn, schema)
 
 
 def route(df: DataFrame, centers: DataFrame, nprobe: int = 1, features: str = "features",
           out: str = "_probes", max_bank_bytes: int = MAX_BANK_BYTES) -> DataFrame:
     """Add ``out``: the ``nprobe`` nearest ``(sqdist, cluster)`` sorted nearest first.
 
-    ``nprobe`` above the number of centers keeps every center.  Runs map-side:
-    the only exchange is the broadcast of the (size-checked) center bank.
+    ``nprobe`` above the number of centers keeps every center.  Runs map-side
+    in Arrow batches against a broadcast copy of the centers; rows are not
+    shuffled.  Centers larger than ``max_bank_bytes`` are taken in slices.
     """
+    from huescope.session import ship_package, shared_dir
     if nprobe < 1:
         raise ValueError("nprobe must be at least 1")
-    slices = _bank_slices(centers, max_bank_bytes)
-    cols = df.columns
-    for i, bank in enumerate(slices):
-        df = df.crossJoin(F.broadcast(bank))
-        part = F.slice(F.array_sort(_sqdists(features)), 1, nprobe)
-        merged = part if i == 0 else F.slice(F.array_sort(F.concat(F.col(out), part)), 1, nprobe)
-        df = df.withColumn(out, merged).drop("_bank")
-        if len(slices) > 1:
-            # Materialise between slices so only one slice is held per task.
-            from huescope.session import shared_dir
-            shared_dir(df.sparkSession)
-            df = df.checkpoint()
-    return df.select(*cols, out)
+    ship_package(df.sparkSession)
+    k, dim = getattr(centers, "_huescope_stats", None) or _center_stats(centers)
+    centers._huescope_stats = (k, dim)
+    if k == 0:
+        raise ValueError("no centers")
+    per_slice = max(1, max_bank_bytes // max(1, dim * 8))
+    if k <= per_slice:
+        return _route_slice(df, centers, dim, nprobe, features, out)
+    ranked = centers.withColumn(
+        "_slice", F.floor((F.row_number().over(Window.orderBy("cluster")) - 1) / per_slice))
+    shared_dir(df.sparkSession)
+    for i in range(-(-k // per_slice)):
+        part = ranked.where(F.col("_slice") == i).drop("_slice")
+        routed = _route_slice(df, part, dim, nprobe, features, "_part")
+        if i == 0:
+            df = routed.withColumnRenamed("_part", out)
+        else:
+            df = routed.withColumn(out, F.slice(F.sort_array(F.concat(out, "_part")), 1, nprobe)
+                                   ).drop("_part")
+        # Materialise so that only one slice of centers is held by a task.
+        df = df.checkpoint()
+    return df
 
 
 def assign(df: DataFrame, centers: DataFrame, features: str = "features",

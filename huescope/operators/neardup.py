@@ -43,11 +43,11 @@ def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
         F.array_repeat(F.lit(0), e["bin"] - F.when(j == 0, F.lit(-1))
                        .otherwise(F.col("f")[j - 1]["bin"]) - 1),
         F.array(e["df"])))
-    dense_df = (freq.agg(F.array_sort(F.collect_list(F.struct("bin", "df"))).alias("f"))
+    dense_df = (freq.agg(F.sort_array(F.collect_list(F.struct("bin", "df"))).alias("f"))
                 .select(F.flatten(runs).alias("dfarr")))
     keyed = rows.withColumn("row", F.xxhash64("id", "features", "cluster"))
     ordered = (keyed.crossJoin(F.broadcast(dense_df))
-               .select("row", "cluster", F.array_sort(F.transform("features", lambda e: F.struct(
+               .select("row", "cluster", F.sort_array(F.transform("features", lambda e: F.struct(
                    F.get(F.col("dfarr"), e["bin"]).alias("df"), e["bin"].alias("bin"),
                    e["weight"].alias("weight")))).alias("ord")))
     total = F.aggregate("ord", F.lit(0.0).cast("double"), lambda s, e: s + e["weight"])

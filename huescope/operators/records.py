@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huescope.functions import records as R
+from huescope.functions.partitioning import fence, spread
 from huescope.schema import DIM
 
 
@@ -20,17 +21,13 @@ def scan_sparse(lines: DataFrame, value_col: str = "value", dim: int = DIM) -> D
     fields after trailing CR and tabs are dropped), ``ack`` (reply to the
     sender), ``features`` (sorted, null unless valid) and ``reject_reason``.
     """
-    fields = R.trimmed_fields(F.col(value_col))
-    df = lines.withColumn("_fields", fields)
-    accepted = R.admitted(F.col("_fields"))
+    df = spread(lines).withColumn("_fields", R.trimmed_fields(F.col(value_col)))
     df = (df.withColumn("id", F.get(F.col("_fields"), 0))
-            .withColumn("accepted", accepted)
-            .withColumn("ack", R.ack(F.col("id"), F.col("accepted")))
-            .withColumn("_payload", F.when(F.col("accepted"), F.get(F.col("_fields"), 1))))
-    features, reason = R.parse_sparse(F.col("_payload"), dim)
-    return (df.withColumn("reject_reason", reason)
-              .withColumn("features", features)
-              .drop("_fields", "_payload"))
+            .withColumn("accepted", R.admitted(F.col("_fields")))
+            .withColumn("_payload", F.when(F.col("accepted"), F.get(F.col("_fields"), 1)))
+            .drop("_fields"))
+    df = df.withColumn("ack", R.ack(F.col("id"), F.col("accepted")))
+    return fence(R.parse_sparse(df, "_payload", dim).drop("_payload"))
 
 
 def features_text_scan(feature_lines: DataFrame, dim: int = DIM) -> DataFrame:
@@ -56,7 +53,7 @@ def distinct_arrivals(query_lines: DataFrame) -> DataFrame:
 def query_admit(query_lines: DataFrame) -> DataFrame:
     """``seq, query_id, accepted, ack`` for every distinct arrival."""
     fields = R.trimmed_fields(F.col("value"))
-    return (distinct_arrivals(query_lines)
+    return (distinct_arrivals(query_lines.select("seq", "value"))
             .select("seq", fields.alias("_f"))
             .select("seq", F.get(F.col("_f"), 0).alias("query_id"),
                     R.admitted(F.col("_f")).alias("accepted"))
@@ -65,8 +62,11 @@ def query_admit(query_lines: DataFrame) -> DataFrame:
 
 def query_validate(query_lines: DataFrame, dim: int = DIM) -> DataFrame:
     """``seq, query_id, features, reject_reason`` for every distinct arrival."""
-    return (scan_sparse(distinct_arrivals(query_lines), dim=dim)
-            .select("seq", F.col("id").alias("query_id"), "features", "reject_reason"))
+    # Parse before removing redeliveries: copies parse identically, and the
+    # parse then runs over the scan's partitions rather than after a shuffle.
+    return distinct_arrivals(scan_sparse(query_lines, dim=dim)
+                             .select("seq", F.col("id").alias("query_id"), "features",
+                                     "reject_reason"))
 
 
 def valid_queries(query_lines: DataFrame, dim: int = DIM) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from huescope.functions.kernels import score_bucket
+from huescope.functions.partitioning import materialize
 from huescope.operators.clustering import assign, route
 from huescope.schema import DIM, NPROBE, ROUND_DIGITS, TOP_N
 from huescope.session import ship_package
@@ -52,10 +53,13 @@ def prepare_index(corpus: DataFrame, centers: DataFrame | None = None) -> DataFr
     repeated millions of times costs one row.
     """
     if "cluster" in corpus.columns:
-        return (corpus.groupBy("id", "features", "cluster")
-                .agg(F.count(F.lit(1)).alias("copies")))
-    distinct = corpus.groupBy("id", "features").agg(F.count(F.lit(1)).alias("copies"))
-    return assign(distinct, centers)
+        index = (corpus.groupBy("id", "features", "cluster")
+                 .agg(F.count(F.lit(1)).alias("copies")))
+    else:
+        distinct = corpus.groupBy("id", "features").agg(F.count(F.lit(1)).alias("copies"))
+        index = assign(distinct, centers)
+    # Searches read the index twice (bucket statistics and scoring); keep it.
+    return materialize(index)
 
 
 def probes_for(vectors: DataFrame, centers: DataFrame, nprobe: int) -> DataFrame:
@@ -75,6 +79,7 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     Returns ``k1, k2, cluster, id, distance`` -- per bucket partial top lists;
     callers rank across buckets.
     """
+    probes = materialize(probes)
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
     h_stats = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("nh"))
     stats = (p_stats.join(h_stats, "cluster")
@@ -146,7 +151,7 @@ def search(queries: DataFrame, index: DataFrame, centers: DataFrame | None,
     output of ``prepare_index``.  Each query row is answered on its own, even
     when several rows share an id or a histogram.
     """
-    keyed = queries.select(*query_cols, "features", *vector_key())
+    keyed = materialize(queries.select(*query_cols, "features", *vector_key()))
     vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
     ranked = search_vectors(vectors, index, centers, nprobe, top_n, dim)
     return (keyed.select(*query_cols, "k1", "k2").join(ranked, ["k1", "k2"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from huescope.functions.partitioning import materialize
 from huescope.operators import search as S
 from huescope.operators.neardup import near_duplicates
 from huescope.plans import inputs
@@ -36,7 +37,7 @@ def _per_probe_scores(spark: SparkSession, folder: str, top_n: int):
     index = S.prepare_index(inputs.corpus(spark, folder), centers)
     keyed = inputs.queries(spark, folder).select("seq", "query_id", "features", *S.vector_key())
     vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
-    probes = S.probes_for(vectors, centers, 1 << 30)
+    probes = materialize(S.probes_for(vectors, centers, 1 << 30))
     scored = S.score_probes(probes, index, top_n, DIM)
     per_probe = S.rank_top(scored, ["k1", "k2", "cluster"], top_n).drop("rank")
     ranked = per_probe.join(probes.select("k1", "k2", "cluster", "probe_rank"),
@@ -44,31 +45,42 @@ def _per_probe_scores(spark: SparkSession, folder: str, top_n: int):
     return keyed, ranked
 
 
-def _hits_at(ranked: DataFrame, nprobes, top_n: int) -> DataFrame:
-    """``nprobe, k1, k2, id, distance`` top lists for each probe count."""
-    grid = ranked.sparkSession.createDataFrame([(int(p),) for p in nprobes], "nprobe int")
-    within = ranked.join(F.broadcast(grid), F.col("probe_rank") <= F.col("nprobe"))
-    return S.rank_top(within, ["nprobe", "k1", "k2"], top_n).drop("rank")
+def _recall_by_nprobe(ranked: DataFrame, nprobes, top_n: int) -> DataFrame:
+    """``nprobe, k1, k2, n_exact, n_hit`` for each query vector and probe count.
 
-
-def _overlap(found: DataFrame, exact: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: ``n_exact`` and ``n_hit``, the multiset overlap of (id, distance)."""
-    f = found.groupBy(*keys, "id", "distance").agg(F.count(F.lit(1)).alias("cf"))
-    e = exact.groupBy(*keys, "id", "distance").agg(F.count(F.lit(1)).alias("ce"))
-    return (e.join(f, [*keys, "id", "distance"], "left")
-            .groupBy(*keys).agg(F.sum("ce").cast("int").alias("n_exact"),
-                                F.sum(F.least(F.col("ce"), F.coalesce(F.col("cf"), F.lit(0))))
-                                .cast("int").alias("n_hit")))
+    ``ranked`` holds each vector's best ``top_n`` per cluster with the
+    cluster's ``probe_rank``.  One window orders a vector's candidates by
+    (distance, id); for probe count ``p`` the answer is the first ``top_n``
+    candidates with ``probe_rank <= p``, found by a running count, and the
+    exact answer is the first ``top_n`` overall.
+    """
+    w = (Window.partitionBy("k1", "k2").orderBy("distance", "id", "probe_rank")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    flagged = ranked.select(
+        "k1", "k2", "id", "distance",
+        (F.row_number().over(Window.partitionBy("k1", "k2")
+                             .orderBy("distance", "id", "probe_rank")) <= top_n).alias("exact"),
+        F.array(*[((F.col("probe_rank") <= p)
+                   & (F.sum(F.when(F.col("probe_rank") <= p, 1).otherwise(0)).over(w) <= top_n))
+                  for p in nprobes]).alias("found"))
+    per_p = (flagged.select("k1", "k2", "id", "distance", "exact",
+                            F.posexplode("found").alias("i", "in_found"))
+             .where(F.col("exact") | F.col("in_found"))
+             .withColumn("nprobe", F.element_at(F.array(*[F.lit(int(p)) for p in nprobes]),
+                                                F.col("i") + 1)))
+    counts = (per_p.groupBy("nprobe", "k1", "k2", "id", "distance")
+              .agg(F.sum(F.col("exact").cast("int")).alias("ce"),
+                   F.sum(F.col("in_found").cast("int")).alias("cf")))
+    return (counts.groupBy("nprobe", "k1", "k2")
+            .agg(F.sum("ce").cast("int").alias("n_exact"),
+                 F.sum(F.least("ce", "cf")).cast("int").alias("n_hit")))
 
 
 def search_recall(spark: SparkSession, folder: str, nprobe: int = NPROBE,
                   top_n: int = TOP_N) -> DataFrame:
     """Recall of probed search against exhaustive search, per valid query arrival."""
     keyed, ranked = _per_probe_scores(spark, folder, top_n)
-    hits = _hits_at(ranked, [nprobe, 1 << 30], top_n)
-    found = hits.where(F.col("nprobe") == nprobe).drop("nprobe")
-    exact = hits.where(F.col("nprobe") == (1 << 30)).drop("nprobe")
-    per_vector = _overlap(found, exact, ["k1", "k2"])
+    per_vector = _recall_by_nprobe(ranked, [nprobe], top_n).drop("nprobe")
     return (keyed.join(per_vector, ["k1", "k2"], "left")
             .select("seq", "query_id",
                     F.coalesce(F.col("n_exact"), F.lit(0)).alias("n_exact"),
@@ -83,15 +95,10 @@ def nprobe_recall_curve(spark: SparkSession, folder: str, nprobes=RECALL_NPROBES
 
     Every cluster is scored once per query vector, keeping its best ``top_n``;
     the answer for ``nprobe`` is the best ``top_n`` of its first ``nprobe``
-    clusters' lists, so all probe counts share one scoring pass.
+    clusters' lists, so all probe counts share one scoring pass and one window.
     """
     keyed, ranked = _per_probe_scores(spark, folder, top_n)
-    hits = _hits_at(ranked, list(nprobes) + [1 << 30], top_n)
-    exact = hits.where(F.col("nprobe") == (1 << 30)).drop("nprobe")
-    grid = spark.createDataFrame([(int(p),) for p in nprobes], "nprobe int")
-    exact_grid = exact.crossJoin(F.broadcast(grid))
-    found = hits.where(F.col("nprobe") != (1 << 30))
-    per_vector = _overlap(found, exact_grid, ["nprobe", "k1", "k2"]).where(F.col("n_exact") > 0)
+    per_vector = _recall_by_nprobe(ranked, list(nprobes), top_n).where(F.col("n_exact") > 0)
     arrivals = keyed.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("arrivals"))
     return (per_vector.join(arrivals, ["k1", "k2"])
             .groupBy("nprobe")

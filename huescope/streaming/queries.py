@@ -46,7 +46,7 @@ def result_lists(arrivals: DataFrame, hits: DataFrame, top_n: int = TOP_N) -> Da
     each hit and a comma, padded with ``null`` to ``top_n`` slots.
     """
     per_seq = (hits.groupBy("seq")
-               .agg(F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_h")))
+               .agg(F.sort_array(F.collect_list(F.struct("rank", "id"))).alias("_h")))
     joined = arrivals.select("seq", "query_id").join(per_seq, "seq", "left")
     ids = F.coalesce(F.transform("_h", lambda h: h["id"]), F.array().cast("array<string>"))
     slots = F.concat(ids, F.array_repeat(F.lit("null"), F.greatest(F.lit(0), top_n - F.size(ids))))
