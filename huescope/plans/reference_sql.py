@@ -92,3 +92,110 @@ FROM (SELECT seq, id, distance,
         CAST(row_number() OVER (PARTITION BY seq ORDER BY distance, id) AS INTEGER) AS rank
       FROM scored QUALIFY rank <= 9) r JOIN vq v USING (seq)
 """
+
+# Admission and reply for every distinct arrival.
+QUERY_ADMIT = BASE + """
+SELECT seq, id AS query_id, accepted,
+       id || CASE WHEN accepted THEN ' received' ELSE ' wrong dimension' END AS ack
+FROM qparsed"""
+
+# Parsed features or reject reason for every distinct arrival.
+QUERY_VALIDATE = BASE + """
+SELECT seq, id AS query_id, features, reject_reason FROM qparsed"""
+
+# Outcome counts over distinct arrivals.
+QUERY_REJECT_REPORT = BASE + """
+SELECT coalesce(reject_reason, 'valid') AS reason, count(*) AS n FROM qparsed GROUP BY ALL"""
+
+# Outcome counts over all corpus lines.
+FEATURE_REJECT_REPORT = BASE + """
+SELECT coalesce(reject_reason, 'valid') AS reason, count(*) AS n FROM fparsed GROUP BY ALL"""
+
+# Every corpus line parsed.
+FEATURES_TEXT_SCAN = BASE + """
+SELECT value, id, features, reject_reason FROM fparsed"""
+
+# Valid corpus records whose weights do not sum to 1.
+WEIGHT_SUM_CHECK = BASE + """
+SELECT id, list_sum(list_transform(features, lambda e: e.weight)) AS total,
+       CAST(len(features) AS INTEGER) AS n_bins
+FROM corpus WHERE abs(list_sum(list_transform(features, lambda e: e.weight)) - 1) > 1e-4"""
+
+# Ids on two or more valid records.
+NAMESAKE_REPORT = BASE + """
+SELECT id, count(*) AS n_rows, count(DISTINCT features) AS n_distinct
+FROM corpus GROUP BY id HAVING count(*) >= 2"""
+
+# Distinct (id, features) with copies.
+CORPUS_DEDUPE = BASE + """
+SELECT id, features, count(*) AS copies FROM corpus GROUP BY id, features"""
+
+# Nearest saved center of every valid corpus record.
+CLUSTER_ASSIGN = BASE + """
+SELECT c.id, c.features, l.cluster FROM corpus c JOIN labels l USING (rn)"""
+
+# Members per saved cluster, including empty ones.
+CLUSTER_SIZES = BASE + """
+SELECT c.cluster, count(l.rn) AS n FROM centers c LEFT JOIN labels l USING (cluster) GROUP BY c.cluster"""
+
+# The largest cluster, lowest id on a tie.
+LARGEST_CLUSTER = BASE + """,
+sizes AS (SELECT c.cluster, count(l.rn) AS n FROM centers c LEFT JOIN labels l USING (cluster)
+          GROUP BY c.cluster)
+SELECT cluster, n FROM sizes ORDER BY n DESC, cluster LIMIT 1"""
+
+# The three nearest centers of every valid arrival.
+PROBE_CLUSTERS = BASE + """
+SELECT p.seq, v.query_id, CAST(p.probe_rank AS INTEGER) AS probe_rank, p.cluster, p.sqdist
+FROM probes p JOIN vq v USING (seq) WHERE p.probe_rank <= 3"""
+
+# Corpus rows in the three probed clusters of every valid arrival.
+CANDIDATE_COUNTS = BASE + """,
+sizes AS (SELECT cluster, count(*) AS n FROM labels GROUP BY cluster)
+SELECT v.seq, v.query_id, coalesce(sum(s.n), 0) AS candidates
+FROM vq v JOIN probes p ON p.seq = v.seq AND p.probe_rank <= 3
+LEFT JOIN sizes s ON s.cluster = p.cluster GROUP BY v.seq, v.query_id"""
+
+# Probing arrivals, members and pairs per cluster.
+PROBE_LOAD = BASE + """,
+sizes AS (SELECT cluster, count(*) AS n FROM labels GROUP BY cluster),
+probed AS (SELECT cluster, count(*) AS probes FROM probes WHERE probe_rank <= 3 GROUP BY cluster)
+SELECT c.cluster, coalesce(p.probes, 0) AS probes, coalesce(s.n, 0) AS members,
+       coalesce(p.probes, 0) * coalesce(s.n, 0) AS pairs
+FROM centers c LEFT JOIN probed p USING (cluster) LEFT JOIN sizes s USING (cluster)"""
+
+# Exact search over the whole corpus.
+SEARCH_EXHAUSTIVE = BASE + r""",
+cand AS (SELECT v.seq, c.rn, c.id FROM vq v CROSS JOIN corpus c),
+shared AS (SELECT q.seq, h.rn, sum(least(q.w, h.w)) AS s
+           FROM vq_e q JOIN corpus_e h ON h.bin = q.bin GROUP BY q.seq, h.rn),
+scored AS (SELECT x.seq, x.id, round(1 - coalesce(s.s, 0), 9) AS distance
+           FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
+SELECT v.seq, v.query_id, r.rank, r.id, r.distance
+FROM (SELECT seq, id, distance,
+        CAST(row_number() OVER (PARTITION BY seq ORDER BY distance, id) AS INTEGER) AS rank
+      FROM scored QUALIFY rank <= 9) r JOIN vq v USING (seq)
+"""
+
+# Listed paths with id and suffix, blank lines skipped.
+MANIFEST_SCAN = r"""
+SELECT manifest, line_no, value AS path,
+       regexp_extract(value, '[^/]*$') AS id,
+       lower(regexp_extract(regexp_extract(value, '[^/]*$'), '[.][^.]*$')) AS suffix
+FROM manifest_lines WHERE NOT regexp_full_match(value, '\s*')"""
+
+_NORMAL = r"regexp_replace(regexp_replace({c}, '^file:', ''), '^/+', '/')"
+
+# Listed paths marked present when the normalised path is a file.
+MANIFEST_RESOLVE = "WITH s AS (" + MANIFEST_SCAN + "),\nf AS (SELECT DISTINCT " + \
+    _NORMAL.format(c="path") + " AS k FROM image_files)\n" + \
+    "SELECT s.*, f.k IS NOT NULL AS present FROM s LEFT JOIN f ON f.k = " + _NORMAL.format(c="s.path")
+
+# Normalised paths listed at least twice.
+MANIFEST_DUPLICATES = "WITH s AS (" + MANIFEST_SCAN + ")\nSELECT " + _NORMAL.format(c="path") + \
+    " AS path, count(*) AS n, count(DISTINCT manifest) AS manifests FROM s GROUP BY 1 HAVING count(*) >= 2"
+
+# Files no manifest line lists.
+UNLISTED_IMAGES = "SELECT " + _NORMAL.format(c="path") + " AS path, regexp_extract(path, '[^/]*$') AS id " + \
+    "FROM image_files WHERE " + _NORMAL.format(c="path") + " NOT IN (SELECT " + \
+    _NORMAL.format(c="value") + " FROM manifest_lines)"
