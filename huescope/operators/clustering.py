@@ -34,6 +34,29 @@ def centers_from_model_table(model_centers: DataFrame) -> DataFrame:
                                 F.col("cluster_center").alias("center"))
 
 
+_BANKS: dict = {}
+
+
+def _bank_key(centers: DataFrame):
+    """A key naming the exact centers a DataFrame reads, or None if not file-backed.
+
+    It combines the analysed plan with the input files and their modification
+    times, so a rewritten model never reuses a stale broadcast.
+    """
+    files = centers.inputFiles()
+    if not files:
+        return None
+    spark = centers.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        stamps.append((f, path.getFileSystem(conf).getFileStatus(path).getModificationTime()))
+    plan = centers._jdf.queryExecution().analyzed().semanticHash()
+    return (spark.sparkContext.applicationId, plan, tuple(stamps))
+
+
 def _center_stats(centers: DataFrame) -> tuple[int, int]:
     """Number and dimension of the centers, from a one-row aggregate."""
     stats = centers.agg(F.count(F.lit(1)).alias("k"),
@@ -80,11 +103,15 @@ def _route_slice(df: DataFrame, centers: DataFrame, dim: int, nprobe: int, featu
                  out: str) -> DataFrame:
     from functools import partial
     spark = df.sparkSession
-    # One broadcast per centers DataFrame, reused by every routing over it.
-    bank = getattr(centers, "_huescope_bank", None)
+    # One broadcast per set of centers, reused by every routing over them.
+    key = _bank_key(centers)
+    bank = _BANKS.get(key) if key else getattr(centers, "_huescope_bank", None)
     if bank is None:
         bank = spark.sparkContext.broadcast(_center_matrix(centers, dim))
-        centers._huescope_bank = bank
+        if key:
+            _BANKS[key] = bank
+        else:
+            centers._huescope_bank = bank
     cols = df.columns
     staged = df.select("*", F.col(features)["bin"].alias("_bins"),
                        F.col(features)["weight"].alias("_w"))
@@ -106,8 +133,13 @@ def route(df: DataFrame, centers: DataFrame, nprobe: int = 1, features: str = "f
     if nprobe < 1:
         raise ValueError("nprobe must be at least 1")
     ship_package(df.sparkSession)
-    k, dim = getattr(centers, "_huescope_stats", None) or _center_stats(centers)
-    centers._huescope_stats = (k, dim)
+    key = _bank_key(centers)
+    stats = _BANKS.get(("stats", key)) if key else getattr(centers, "_huescope_stats", None)
+    k, dim = stats or _center_stats(centers)
+    if key:
+        _BANKS[("stats", key)] = (k, dim)
+    else:
+        centers._huescope_stats = (k, dim)
     if k == 0:
         raise ValueError("no centers")
     per_slice = max(1, max_bank_bytes // max(1, dim * 8))
