@@ -202,23 +202,22 @@ def largest_cluster(sizes: DataFrame) -> DataFrame:
     return sizes.orderBy(F.desc("n"), F.asc("cluster")).limit(1)
 
 
-def dense_array(features: F.Column, dim: int) -> F.Column:
-    """A sorted sparse histogram as a dense ``array<double>`` of length ``dim``.
+def _sparse_vector_udf(dim: int):
+    from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    Built by concatenating runs of zeros and weights, so it costs O(dim) per row.
-    """
-    runs = F.transform(features, lambda e, j: F.concat(
-        F.array_repeat(F.lit(0.0), e["bin"] - F.when(j == 0, F.lit(-1))
-                       .otherwise(features[j - 1]["bin"]) - 1),
-        F.array(e["weight"])))
-    last = F.coalesce(F.element_at(features, -1)["bin"], F.lit(-1))
-    return F.concat(F.flatten(runs), F.array_repeat(F.lit(0.0), F.lit(dim - 1) - last))
+    def to_vector(features):
+        return SparseVector(dim, [e["bin"] for e in features], [e["weight"] for e in features])
+
+    return F.udf(to_vector, VectorUDT(), useArrow=True)
 
 
-def dense_vectors(df: DataFrame, dim: int, features: str = "features", out: str = "vector"):
-    """Add an MLlib vector column holding the histogram, for MLlib estimators."""
-    from pyspark.ml.functions import array_to_vector
-    return df.withColumn(out, array_to_vector(dense_array(F.col(features), dim)))
+def sparse_vectors(df: DataFrame, dim: int, features: str = "features", out: str = "vector"):
+    """Add an MLlib sparse vector column holding the histogram (Arrow-batched).
+
+    MLlib has no built-in constructor for sparse vectors; a dense array
+    would cost ``dim`` doubles per row, about 25 times the sparse size here.
+    """
+    return df.withColumn(out, _sparse_vector_udf(dim)(F.col(features)))
 
 
 def kmeans_train(corpus: DataFrame, dim: int, k: int = K, max_iter: int = MAX_ITER,
@@ -229,7 +228,7 @@ def kmeans_train(corpus: DataFrame, dim: int, k: int = K, max_iter: int = MAX_IT
     """
     from pyspark.ml.clustering import KMeans
     from pyspark import StorageLevel
-    data = dense_vectors(corpus.select("features"), dim).select("vector")
+    data = sparse_vectors(corpus.select("features"), dim).select("vector")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vector",

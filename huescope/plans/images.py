@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huescope.functions.partitioning import materialize
 from huescope.functions.records import normal_path, sparse_line
 from huescope.operators import images, manifests
 from huescope.operators import search as S
@@ -86,12 +87,23 @@ def unlisted_images(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.unlisted_images(_files(spark, folder), _lines(spark, folder))
 
 
-def _resolved_with_validity(spark: SparkSession, folder: str) -> DataFrame:
+def _histograms(spark: SparkSession, folder: str, bin_size: int) -> DataFrame:
+    """``path`` (normalised), ``features`` for every decodable file; decoded once."""
+    return (images.color_histogram(_files(spark, folder), bin_size)
+            .select(normal_path(F.col("path")).alias("path"), "features"))
+
+
+def _resolved_with_validity(spark: SparkSession, folder: str, hist: DataFrame | None = None):
+    """Resolved manifest lines with ``valid``: the listed file decodes."""
     files = _files(spark, folder)
-    scanned = images.image_scan(files).select(normal_path(F.col("path")).alias("key"), "valid")
+    if hist is None:
+        decodable = (images.image_scan(files).where(F.col("valid"))
+                     .select(normal_path(F.col("path")).alias("key")))
+    else:
+        decodable = hist.select(F.col("path").alias("key"))
     resolved = manifests.manifest_resolve(manifests.manifest_scan(_lines(spark, folder)), files)
     return (resolved.withColumn("key", normal_path(F.col("path")))
-            .join(scanned, "key", "left").drop("key"))
+            .join(decodable.withColumn("valid", F.lit(True)), "key", "left").drop("key"))
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +111,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.ingest_report(_resolved_with_validity(spark, folder))
 
 
-def _extracted(spark: SparkSession, folder: str, bin_size: int) -> DataFrame:
-    files = _files(spark, folder)
-    hist = (images.color_histogram(files, bin_size)
-            .select(normal_path(F.col("path")).alias("path"), "features"))
+def _extracted(hist: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     return (manifests.manifest_scan(_lines(spark, folder))
             .withColumn("path", normal_path(F.col("path")))
             .join(hist, "path")
@@ -114,14 +123,16 @@ def extract_features(spark: SparkSession, folder: str, bin_size: int = BIN_SIZE,
     """Histograms of manifest-listed images, written as sparse text, with an ingest report.
 
     Writes ``records/`` (text) and ``report/`` (Parquet) under ``out`` and
-    returns the extracted rows.  Histograms are computed where the files are
-    read and joined to the manifest lines, so no image bytes are shuffled.
+    returns the extracted rows.  Each file is decoded once, where it is read;
+    the small histogram rows (not image bytes) are joined to the manifest
+    lines, and the same histograms tell the report which files decode.
     """
     target = out or run_dir(spark, "extract")
-    extracted = _extracted(spark, folder, bin_size)
+    hist = materialize(_histograms(spark, folder, bin_size))
+    extracted = _extracted(hist, spark, folder)
     (extracted.select(sparse_line(F.col("id"), F.col("features")).alias("line"))
      .write.mode("errorifexists").text(f"{target}/records"))
-    manifests.ingest_report(_resolved_with_validity(spark, folder)) \
+    manifests.ingest_report(_resolved_with_validity(spark, folder, hist)) \
         .write.mode("errorifexists").parquet(f"{target}/report")
     return extracted
 
