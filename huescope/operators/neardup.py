@@ -8,7 +8,10 @@ two prefixes share no bin, every bin the histograms share lies after one of
 the prefixes, so the overlap is below ``1 - t``.  Hence only rows whose
 prefixes share a bin are candidates (prefix filtering); each candidate pair is
 then scored exactly.  Rare bins come first, so prefixes are short and the
-candidate groups small.
+candidate groups small.  A pair is further dropped when, at a shared prefix
+bin, either row has less than ``1 - t`` of its weight left from that bin on:
+bins before the first shared one cannot contribute to the overlap
+(positional filtering, as in PPJoin).
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
 
     ``index``: ``id, features, cluster`` (repeats allowed; they are collapsed).
     """
+    keyed, pairs = candidate_pairs(index, threshold)
+    return verify_pairs(keyed, pairs, threshold)
+
+
+def candidate_pairs(index: DataFrame, threshold: float):
+    """Rows keyed by ``row`` and the candidate ``ra, rb`` pairs that survive both filters."""
     rows = index.select("id", "features", "cluster").distinct()
     need = 1.0 - threshold - 10.0 ** -ROUND_DIGITS
     # Global bin order: rarest first.  One row per bin, so the table is bounded
@@ -51,16 +60,29 @@ def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
                    F.get(F.col("dfarr"), e["bin"]).alias("df"), e["bin"].alias("bin"),
                    e["weight"].alias("weight")))).alias("ord")))
     total = F.aggregate("ord", F.lit(0.0).cast("double"), lambda s, e: s + e["weight"])
+    # Walk the rare-first order; a prefix entry records the weight remaining
+    # from it onwards (itself included), the most two rows first sharing that
+    # bin can still overlap.
     prefix = F.aggregate(
-        "ord", F.struct(total.alias("rest"), F.array().cast("array<int>").alias("bins")),
+        "ord", F.struct(total.alias("rest"),
+                        F.array().cast("array<struct<bin:int,rest:double>>").alias("bins")),
         lambda acc, e: F.when(acc["rest"] < F.lit(need), acc).otherwise(F.struct(
             (acc["rest"] - e["weight"]).alias("rest"),
-            F.array_append(acc["bins"], e["bin"]).alias("bins"))))
-    posting = ordered.select("row", "cluster", F.explode(prefix["bins"]).alias("bin"))
+            F.array_append(acc["bins"], F.struct(e["bin"].alias("bin"),
+                                                 acc["rest"].alias("rest"))).alias("bins"))))
+    posting = (ordered.select("row", "cluster", F.explode(prefix["bins"]).alias("p"))
+               .select("row", "cluster", F.col("p")["bin"].alias("bin"),
+                       F.col("p")["rest"].alias("rest")))
     pairs = (posting.alias("a").join(posting.alias("b"), ["cluster", "bin"])
-             .where(F.col("a.row") != F.col("b.row"))
+             .where((F.col("a.row") != F.col("b.row"))
+                    & (F.least(F.col("a.rest"), F.col("b.rest")) >= F.lit(need)))
              .select(F.col("a.row").alias("ra"), F.col("b.row").alias("rb"))
              .distinct())
+    return keyed, pairs
+
+
+def verify_pairs(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Score candidate pairs exactly and keep those within ``threshold``."""
     ka = keyed.select(F.col("row").alias("ra"), F.col("id").alias("id_a"),
                       F.col("features").alias("fa"))
     kb = keyed.select(F.col("row").alias("rb"), F.col("id").alias("id_b"),
