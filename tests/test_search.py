@@ -142,3 +142,26 @@ def test_recall_curve_monotone(spark, small):
     recalls = [r for _, r, _ in rows]
     assert recalls == sorted(recalls)
     assert rows[-1][0] == 75 and abs(rows[-1][1] - 1.0) < 1e-12
+
+
+def test_split_buckets_give_the_same_answer(spark, monkeypatch):
+    # Tiny bucket bounds force every cluster into many query and corpus slices.
+    monkeypatch.setattr(S, "QUERY_ROWS_PER_BUCKET", 3)
+    monkeypatch.setattr(S, "CORPUS_ROWS_PER_BUCKET", 7)
+    rng = np.random.default_rng(21)
+    dim = 48
+    corpus = _random_hists(rng, 150, dim)
+    corpus += [corpus[0]] * 40                 # one record repeated many times
+    queries = _random_hists(rng, 30, dim, prefix="q")
+    queries += [queries[1]] * 20               # a client replaying one image
+    centers = [(c, [float(x) for x in rng.random(dim) / dim]) for c in range(3)]
+    cdf = spark.createDataFrame(centers, "cluster int, center array<double>")
+    hdf = spark.createDataFrame(corpus, f"id string, features {FEAT}")
+    qdf = spark.createDataFrame([(i, q, f) for i, (q, f) in enumerate(queries)],
+                                f"seq bigint, query_id string, features {FEAT}")
+    got = {}
+    for r in S.search(qdf, S.prepare_index(hdf, cdf), cdf, 2, 6, dim).collect():
+        got.setdefault(r["seq"], []).append((r["rank"], r["distance"], r["id"]))
+    want = _brute(queries, corpus, centers, 2, 6, dim)
+    for qi, hits in want.items():
+        assert [(d, i) for _, d, i in sorted(got.get(qi, []))] == hits
