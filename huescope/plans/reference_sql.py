@@ -78,14 +78,17 @@ probes AS (SELECT seq, cluster, sqdist,
 """
 )
 
-# Probed search with nprobe 3 and top_n 9.
+# Probed search with nprobe 3 and top_n 9.  The overlap is a compensated sum,
+# and distances are rounded half up from their shortest decimal text, which is
+# how Spark's round treats a double.
 SEARCH_BATCH = BASE + r""",
 cand AS (SELECT p.seq, c.rn, c.id FROM probes p JOIN labels l ON l.cluster = p.cluster
          JOIN corpus c ON c.rn = l.rn WHERE p.probe_rank <= 3),
-shared AS (SELECT x.seq, x.rn, sum(least(q.w, h.w)) AS s
+shared AS (SELECT x.seq, x.rn, fsum(least(q.w, h.w)) AS s
            FROM cand x JOIN vq_e q ON q.seq = x.seq JOIN corpus_e h ON h.rn = x.rn AND h.bin = q.bin
            GROUP BY x.seq, x.rn),
-scored AS (SELECT x.seq, x.id, round(1 - coalesce(s.s, 0), 9) AS distance
+scored AS (SELECT x.seq, x.id, CAST(round(CAST(CAST(1 - coalesce(s.s, 0) AS VARCHAR) AS DECIMAL(38, 18)), 9) AS DOUBLE)
+             AS distance
            FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
 SELECT v.seq, v.query_id, r.rank, r.id, r.distance
 FROM (SELECT seq, id, distance,
@@ -167,9 +170,10 @@ FROM centers c LEFT JOIN probed p USING (cluster) LEFT JOIN sizes s USING (clust
 # Exact search over the whole corpus.
 SEARCH_EXHAUSTIVE = BASE + r""",
 cand AS (SELECT v.seq, c.rn, c.id FROM vq v CROSS JOIN corpus c),
-shared AS (SELECT q.seq, h.rn, sum(least(q.w, h.w)) AS s
+shared AS (SELECT q.seq, h.rn, fsum(least(q.w, h.w)) AS s
            FROM vq_e q JOIN corpus_e h ON h.bin = q.bin GROUP BY q.seq, h.rn),
-scored AS (SELECT x.seq, x.id, round(1 - coalesce(s.s, 0), 9) AS distance
+scored AS (SELECT x.seq, x.id, CAST(round(CAST(CAST(1 - coalesce(s.s, 0) AS VARCHAR) AS DECIMAL(38, 18)), 9) AS DOUBLE)
+             AS distance
            FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
 SELECT v.seq, v.query_id, r.rank, r.id, r.distance
 FROM (SELECT seq, id, distance,

@@ -118,22 +118,9 @@ def _oracle(folder, sql):
 
 
 def test_search_batch_matches_reference_sql(spark, small):
-    got, want = {}, {}
-    for r in plans.search_batch(spark, small).collect():
-        got.setdefault(r["seq"], []).append((r["rank"], r["query_id"], r["id"], r["distance"]))
-    for seq, qid, rank, hid, dist in _oracle(small, SEARCH_BATCH):
-        want.setdefault(seq, []).append((rank, qid, hid, dist))
-    assert got.keys() == want.keys()
-    for seq in want:
-        g, w = sorted(got[seq]), sorted(want[seq])
-        assert len(g) == len(w)
-        # Weights printed with ten decimals can tie exactly at the rounding
-        # digit, where engines may differ by one unit in the ninth decimal;
-        # only then may the order of the tied hits differ.
-        for (gr, gq, gh, gd), (wr, wq, wh, wd) in zip(g, w):
-            assert gr == wr and gq == wq and abs(gd - wd) <= 1.5e-9
-            if gh != wh:
-                assert any(abs(x[3] - gd) <= 2e-9 and x[2] == gh for x in w)
+    got = sorted(tuple(r) for r in plans.search_batch(spark, small).collect())
+    want = sorted(_oracle(small, SEARCH_BATCH))
+    assert got == want
 
 
 def test_recall_curve_monotone(spark, small):
