@@ -36,6 +36,18 @@ def round_half_up(x: float, digits: int) -> float:
     return float(q) + 0.0
 
 
+def decimal_distance(mins: np.ndarray, digits: int) -> float:
+    """``1 - sum(mins)`` computed exactly on the weights' decimal text, rounded half up.
+
+    Weights come from text records, so their shortest decimal text is the
+    value as written; summing those decimals exactly settles values that fall
+    on a rounding boundary the way the written numbers say.
+    """
+    total = sum((Decimal(repr(x)) for x in mins.tolist()), Decimal(0))
+    out = (Decimal(1) - total).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
+    return float(out) + 0.0
+
+
 def _approx_ticks(x: np.ndarray, digits: int) -> np.ndarray:
     """Integer multiples of 10^-digits close to ``x`` (within one unit of the exact rounding)."""
     return np.floor(x * 10.0 ** digits + 0.5).astype(np.int64)
@@ -107,8 +119,7 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         # Only a value within rounding noise of a half unit needs the exact sum.
         for j in np.flatnonzero(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-4).tolist():
             r, h = int(r_idx[j]), int(h_idx[j])
-            exact[j] = round_half_up(1.0 - math.fsum(mins[r, h_off[h]:h_off[h + 1]].tolist()),
-                                     digits)
+            exact[j] = decimal_distance(mins[r, h_off[h]:h_off[h + 1]], digits)
         # Rank survivors exactly: by row, distance, id; keep top_n per row.
         srt = np.lexsort((cand_rank[s_idx], exact, r_idx))
         r_sorted = r_idx[srt]

@@ -22,12 +22,21 @@ from pyspark.sql import functions as F
 from huescope.schema import ROUND_DIGITS
 
 
-def intersection_distance(a: F.Column, b: F.Column) -> F.Column:
-    """``1 - sum_i min(a_i, b_i)`` over two sparse histograms, as a JVM expression."""
+_DEC = "decimal(38,24)"
+
+
+def intersection_distance(a: F.Column, b: F.Column, digits: int = ROUND_DIGITS) -> F.Column:
+    """``1 - sum_i min(a_i, b_i)`` over two sparse histograms, rounded half up.
+
+    The minima are summed exactly as decimals of the weights' text, so a
+    value on a rounding boundary rounds the way the written weights say.
+    """
     merged = F.map_zip_with(F.map_from_entries(a), F.map_from_entries(b),
                             lambda _, x, y: F.least(F.coalesce(x, F.lit(0.0)),
                                                     F.coalesce(y, F.lit(0.0))))
-    return 1 - F.aggregate(F.map_values(merged), F.lit(0.0).cast("double"), lambda s, v: s + v)
+    total = F.aggregate(F.map_values(merged), F.lit(0).cast(_DEC),
+                        lambda s, v: (s + v.cast("string").cast(_DEC)).cast(_DEC))
+    return F.round(F.lit(1).cast(_DEC) - total, digits).cast("double")
 
 
 def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
@@ -90,7 +99,6 @@ def verify_pairs(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFr
     scored = (pairs.join(ka, "ra").join(kb, "rb")
               .where(F.col("id_a") < F.col("id_b"))
               .select("id_a", "id_b",
-                      F.round(intersection_distance(F.col("fa"), F.col("fb")), ROUND_DIGITS)
-                      .alias("distance"))
+                      intersection_distance(F.col("fa"), F.col("fb")).alias("distance"))
               .where(F.col("distance") <= threshold))
     return scored.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))

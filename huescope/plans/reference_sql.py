@@ -78,16 +78,15 @@ probes AS (SELECT seq, cluster, sqdist,
 """
 )
 
-# Probed search with nprobe 3 and top_n 9.  The overlap is a compensated sum,
-# and distances are rounded half up from their shortest decimal text, which is
-# how Spark's round treats a double.
+# Probed search with nprobe 3 and top_n 9.  The overlap is summed exactly in
+# decimal arithmetic on the weights as written, then rounded half up.
 SEARCH_BATCH = BASE + r""",
 cand AS (SELECT p.seq, c.rn, c.id FROM probes p JOIN labels l ON l.cluster = p.cluster
          JOIN corpus c ON c.rn = l.rn WHERE p.probe_rank <= 3),
-shared AS (SELECT x.seq, x.rn, fsum(least(q.w, h.w)) AS s
+shared AS (SELECT x.seq, x.rn, sum(CAST(CAST(least(q.w, h.w) AS VARCHAR) AS DECIMAL(38, 24))) AS s
            FROM cand x JOIN vq_e q ON q.seq = x.seq JOIN corpus_e h ON h.rn = x.rn AND h.bin = q.bin
            GROUP BY x.seq, x.rn),
-scored AS (SELECT x.seq, x.id, CAST(round(CAST(CAST(1 - coalesce(s.s, 0) AS VARCHAR) AS DECIMAL(38, 18)), 9) AS DOUBLE)
+scored AS (SELECT x.seq, x.id, CAST(round(1 - coalesce(s.s, 0), 9) AS DOUBLE)
              AS distance
            FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
 SELECT v.seq, v.query_id, r.rank, r.id, r.distance
@@ -170,9 +169,9 @@ FROM centers c LEFT JOIN probed p USING (cluster) LEFT JOIN sizes s USING (clust
 # Exact search over the whole corpus.
 SEARCH_EXHAUSTIVE = BASE + r""",
 cand AS (SELECT v.seq, c.rn, c.id FROM vq v CROSS JOIN corpus c),
-shared AS (SELECT q.seq, h.rn, fsum(least(q.w, h.w)) AS s
+shared AS (SELECT q.seq, h.rn, sum(CAST(CAST(least(q.w, h.w) AS VARCHAR) AS DECIMAL(38, 24))) AS s
            FROM vq_e q JOIN corpus_e h ON h.bin = q.bin GROUP BY q.seq, h.rn),
-scored AS (SELECT x.seq, x.id, CAST(round(CAST(CAST(1 - coalesce(s.s, 0) AS VARCHAR) AS DECIMAL(38, 18)), 9) AS DOUBLE)
+scored AS (SELECT x.seq, x.id, CAST(round(1 - coalesce(s.s, 0), 9) AS DOUBLE)
              AS distance
            FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn)
 SELECT v.seq, v.query_id, r.rank, r.id, r.distance
@@ -203,3 +202,106 @@ MANIFEST_DUPLICATES = "WITH s AS (" + MANIFEST_SCAN + ")\nSELECT " + _NORMAL.for
 UNLISTED_IMAGES = "SELECT " + _NORMAL.format(c="path") + " AS path, regexp_extract(path, '[^/]*$') AS id " + \
     "FROM image_files WHERE " + _NORMAL.format(c="path") + " NOT IN (SELECT " + \
     _NORMAL.format(c="value") + " FROM manifest_lines)"
+
+# The search stream answers exactly the probed search.
+SEARCH_STREAM = SEARCH_BATCH
+
+# Query ingestion over the stream: admission, reply and validation per arrival.
+QUERY_STREAM = BASE + """
+SELECT seq, id AS query_id,
+       id || CASE WHEN accepted THEN ' received' ELSE ' wrong dimension' END AS ack,
+       reject_reason, features
+FROM qparsed"""
+
+# Result records: hits in rank order, padded with null to nine slots.
+RESULT_SINK = "WITH hits AS (" + SEARCH_BATCH + "),\n" + BASE[len("WITH "):] + """,
+lists AS (SELECT seq, list(id ORDER BY rank) AS ids FROM hits GROUP BY seq)
+SELECT v.seq, v.query_id, coalesce(l.ids, []) AS ids,
+       v.query_id || ',' || array_to_string(list_concat(coalesce(l.ids, []),
+         list_transform(range(9 - len(coalesce(l.ids, []))), lambda i: 'null')), ',') || ',' AS line
+FROM vq v LEFT JOIN lists l USING (seq)"""
+
+# Running totals of the search stream.
+STREAM_COUNTERS = BASE + """
+SELECT 'received' AS counter, count(*) FILTER (WHERE accepted) AS n FROM qparsed
+UNION ALL SELECT 'valid', count(*) FILTER (WHERE reject_reason IS NULL) FROM qparsed
+UNION ALL SELECT 'returned', count(*) FILTER (WHERE reject_reason IS NULL) FROM qparsed"""
+
+# The relay forwards every value unchanged.
+STREAM_RELAY = "SELECT value FROM query_lines"
+
+# The ten most frequent first fields over distinct arrivals.
+QUERY_HOT_IDS = r"""
+WITH a AS (SELECT DISTINCT ON (seq) seq, value FROM query_lines),
+ids AS (SELECT string_split(regexp_replace(regexp_replace(value, '\r+$', ''), '\t+$', ''), chr(9))[1]
+          AS query_id FROM a),
+c AS (SELECT query_id, count(*) AS arrivals FROM ids GROUP BY query_id)
+SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, query_id) AS INTEGER) AS rank, query_id, arrivals
+FROM c ORDER BY rank LIMIT 10"""
+
+# The stored index equals the labelled corpus.
+INDEX_STORE = BASE + """
+SELECT c.id, c.features, l.cluster FROM corpus c JOIN labels l USING (rn)"""
+
+# The stored centers equal the saved model.
+CENTERS_STORE = "SELECT cluster_idx AS cluster, cluster_center AS center FROM model_centers"
+
+# Squared distance of each corpus record to its center, summed.
+CLUSTER_COST = BASE + """,
+d AS (SELECT c.rn, list_sum(list_transform(range(1, 4097), lambda i:
+        pow(coalesce(list_extract(list_transform(list_filter(c.features, lambda e: e.bin = i - 1),
+                                                 lambda e: e.weight), 1), 0) - m.center[i], 2))) AS sq
+      FROM corpus c JOIN labels l USING (rn) JOIN centers m ON m.cluster = l.cluster)
+SELECT sum(sq) AS cost FROM d"""
+
+# Dense records with exactly three numbers.
+DENSE_FEATURES_VALIDATE = r"""
+WITH p AS (SELECT string_split(value, ',') AS f FROM dense_lines WHERE value <> ''),
+n AS (SELECT f[1] AS id, f[2:] AS rest FROM p)
+SELECT id, CASE WHEN len(rest) = 3 AND list_bool_and(list_transform(rest, lambda s:
+         regexp_full_match(s, '\s*[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\s*')))
+       THEN list_transform(rest, lambda s: CAST(regexp_replace(trim(s), '[fFdD]$', '') AS DOUBLE)) END AS vector
+FROM n"""
+
+# A manifest of every file as a file:// URI.
+MANIFEST_BUILD = "SELECT 'file://' || " + _NORMAL.format(c="path") + " AS path FROM image_files"
+
+# The k-NN graph: every distinct corpus record searched like a query.
+CORPUS_KNN_GRAPH = BASE + r""",
+src AS (SELECT row_number() OVER () AS sk, id AS src_id, features FROM (SELECT DISTINCT id, features FROM corpus)),
+src_e AS (SELECT sk, e.bin AS bin, e.weight AS w FROM (SELECT sk, unnest(features) AS e FROM src)),
+src_d AS (SELECT q.sk, n.cluster, round(n.n2 + coalesce(sum(q.w * (q.w - 2 * s.c)), 0), 9) AS sqdist
+          FROM src_e q JOIN csparse s ON s.bin = q.bin JOIN cnorm n ON n.cluster = s.cluster
+          GROUP BY q.sk, n.cluster, n.n2),
+sprobes AS (SELECT sk, cluster FROM (SELECT sk, cluster,
+              row_number() OVER (PARTITION BY sk ORDER BY sqdist, cluster) AS pr FROM src_d) WHERE pr <= 3),
+cand AS (SELECT p.sk, c.rn, c.id FROM sprobes p JOIN labels l ON l.cluster = p.cluster JOIN corpus c ON c.rn = l.rn),
+shared AS (SELECT x.sk, x.rn, sum(CAST(CAST(least(q.w, h.w) AS VARCHAR) AS DECIMAL(38, 24))) AS s
+           FROM cand x JOIN src_e q ON q.sk = x.sk JOIN corpus_e h ON h.rn = x.rn AND h.bin = q.bin
+           GROUP BY x.sk, x.rn),
+scored AS (SELECT x.sk, x.id, """ + "CAST(round(1 - coalesce(s.s, 0), 9) AS DOUBLE)" + r""" AS distance
+           FROM cand x LEFT JOIN shared s ON s.sk = x.sk AND s.rn = x.rn)
+SELECT s.src_id, s.features AS src_features, r.rank, r.id, r.distance
+FROM (SELECT sk, id, distance,
+        CAST(row_number() OVER (PARTITION BY sk ORDER BY distance, id) AS INTEGER) AS rank
+      FROM scored QUALIFY rank <= 9) r JOIN src s USING (sk)"""
+
+# Id pairs in one cluster within distance 0.05.
+NEAR_DUPLICATE_IDS = BASE + r""",
+rows_ AS (SELECT DISTINCT c.id, c.features, l.cluster FROM corpus c JOIN labels l USING (rn)),
+keyed AS (SELECT row_number() OVER () AS rk, * FROM rows_),
+ke AS (SELECT rk, e.bin AS bin, e.weight AS w FROM (SELECT rk, unnest(features) AS e FROM keyed)),
+pairs AS (SELECT a.rk AS ra, b.rk AS rb FROM keyed a JOIN keyed b ON a.cluster = b.cluster AND a.id < b.id),
+shared AS (SELECT p.ra, p.rb, sum(CAST(CAST(least(x.w, y.w) AS VARCHAR) AS DECIMAL(38, 24))) AS s FROM pairs p
+           JOIN ke x ON x.rk = p.ra JOIN ke y ON y.rk = p.rb AND y.bin = x.bin GROUP BY p.ra, p.rb),
+scored AS (SELECT a.id AS id_a, b.id AS id_b, """ + "CAST(round(1 - s.s, 9) AS DOUBLE)" + r""" AS distance
+           FROM shared s JOIN keyed a ON a.rk = s.ra JOIN keyed b ON b.rk = s.rb)
+SELECT id_a, id_b, min(distance) AS distance FROM scored WHERE distance <= 0.05 GROUP BY id_a, id_b"""
+
+# Query image and first nine hits of each result record, matched by base name.
+RESULT_IMAGES = r"""
+WITH p AS (SELECT received_at, value AS line, unnest(string_split(value, ',')) AS id,
+                  generate_subscripts(string_split(value, ','), 1) - 1 AS rank FROM result_lines),
+f AS (SELECT regexp_extract(path, '[^/]*$') AS id, path, content FROM image_files)
+SELECT p.received_at, p.line, CAST(p.rank AS INTEGER) AS rank, p.id, f.path, f.content
+FROM p LEFT JOIN f USING (id) WHERE p.rank <= 9 AND p.id <> '' AND p.id <> 'null'"""
