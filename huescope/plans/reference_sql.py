@@ -305,3 +305,35 @@ WITH p AS (SELECT received_at, value AS line, unnest(string_split(value, ',')) A
 f AS (SELECT regexp_extract(path, '[^/]*$') AS id, path, content FROM image_files)
 SELECT p.received_at, p.line, CAST(p.rank AS INTEGER) AS rank, p.id, f.path, f.content
 FROM p LEFT JOIN f USING (id) WHERE p.rank <= 9 AND p.id <> '' AND p.id <> 'null'"""
+
+# Recall of the probed search against the exhaustive one, per arrival.
+SEARCH_RECALL = ("WITH found AS (" + SEARCH_BATCH + "),\nexact AS (" + SEARCH_EXHAUSTIVE + "),\n"
+                 + BASE[len("WITH "):] + """,
+fc AS (SELECT seq, id, distance, count(*) AS c FROM found GROUP BY ALL),
+ec AS (SELECT seq, id, distance, count(*) AS c FROM exact GROUP BY ALL),
+per AS (SELECT e.seq, sum(e.c) AS n_exact, sum(least(e.c, coalesce(f.c, 0))) AS n_hit
+        FROM ec e LEFT JOIN fc f USING (seq, id, distance) GROUP BY e.seq)
+SELECT v.seq, v.query_id, CAST(coalesce(n_exact, 0) AS INTEGER) AS n_exact,
+       CAST(coalesce(n_hit, 0) AS INTEGER) AS n_hit,
+       CASE WHEN coalesce(n_exact, 0) > 0 THEN n_hit / n_exact END AS recall
+FROM vq v LEFT JOIN per USING (seq)""")
+
+# Mean recall for several probe counts.
+NPROBE_RECALL_CURVE = ("WITH exact AS (" + SEARCH_EXHAUSTIVE + "),\n" + BASE[len("WITH "):] + r""",
+grid AS (SELECT * FROM (VALUES (1), (2), (3), (5), (10), (20), (75)) g(nprobe)),
+cand AS (SELECT g.nprobe, p.seq, c.rn, c.id FROM probes p JOIN grid g ON p.probe_rank <= g.nprobe
+         JOIN labels l ON l.cluster = p.cluster JOIN corpus c ON c.rn = l.rn),
+shared AS (SELECT q.seq, h.rn, sum(CAST(CAST(least(q.w, h.w) AS VARCHAR) AS DECIMAL(38, 24))) AS s
+           FROM vq_e q JOIN corpus_e h ON h.bin = q.bin GROUP BY q.seq, h.rn),
+scored AS (SELECT x.nprobe, x.seq, x.id, CAST(round(1 - coalesce(s.s, 0), 9) AS DOUBLE) AS distance
+           FROM cand x LEFT JOIN shared s ON s.seq = x.seq AND s.rn = x.rn),
+found AS (SELECT nprobe, seq, id, distance FROM scored
+          QUALIFY row_number() OVER (PARTITION BY nprobe, seq ORDER BY distance, id) <= 9),
+fc AS (SELECT nprobe, seq, id, distance, count(*) AS c FROM found GROUP BY ALL),
+ec AS (SELECT seq, id, distance, count(*) AS c FROM exact GROUP BY ALL),
+per AS (SELECT g.nprobe, e.seq, sum(e.c) AS n_exact, sum(least(e.c, coalesce(f.c, 0))) AS n_hit
+        FROM ec e CROSS JOIN grid g
+        LEFT JOIN fc f ON f.nprobe = g.nprobe AND f.seq = e.seq AND f.id = e.id AND f.distance = e.distance
+        GROUP BY g.nprobe, e.seq)
+SELECT CAST(nprobe AS INTEGER) AS nprobe, count(*) AS queries, avg(n_hit / n_exact) AS mean_recall
+FROM per WHERE n_exact > 0 GROUP BY nprobe""")
