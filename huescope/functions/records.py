@@ -52,17 +52,20 @@ def parse_sparse(df: DataFrame, payload: str, dim: int = DIM) -> DataFrame:
 
     ``reject_reason`` is null for a valid payload, whose ``features`` are then
     sorted by bin; ``payload`` null means the line was not admitted.  The
-    payload's syntax is checked with one regular expression; each further step
-    is its own projection over named columns, so every intermediate array is
-    computed once per row.
+    payload's syntax is checked with one regular expression; a well-formed
+    payload is then split on both separators and cast to numbers as one
+    array (native code), and bins and weights are paired by position.
     """
     pl = F.col(payload)
-    df = df.select("*", F.array_remove(F.split(pl, ",", -1), "").alias("_pieces"),
+    df = df.select("*", F.size(F.array_remove(F.split(pl, ",", -1), "")).alias("_n"),
                    pl.rlike(PAYLOAD_RE).alias("_wellformed"))
-    df = df.withColumn("_entries", F.when(F.col("_wellformed"), F.transform(
-        "_pieces", lambda p: F.struct(
-            F.substring_index(p, ":", 1).try_cast("bigint").alias("bin"),
-            F.substring_index(p, ":", -1).try_cast("double").alias("weight")))))
+    usable = F.col("_wellformed") & (F.col("_n") > 0)
+    df = df.withColumn("_flat", F.when(usable, F.array_remove(F.split(pl, "[,:]", -1), "")
+                                       .try_cast("array<double>")))
+    df = df.withColumn("_entries", F.when(usable, F.transform(
+        F.sequence(F.lit(0), F.col("_n") - 1),
+        lambda i: F.struct(F.get(F.col("_flat"), i * 2).alias("bin"),
+                           F.get(F.col("_flat"), i * 2 + 1).alias("weight")))))
     bins, weights = F.col("_entries")["bin"], F.col("_entries")["weight"]
     bad_bin = ((F.size(F.array_compact(bins)) != F.size(bins))
                | (F.array_min(bins) < 0) | (F.array_max(bins) >= F.lit(dim)))
@@ -72,14 +75,14 @@ def parse_sparse(df: DataFrame, payload: str, dim: int = DIM) -> DataFrame:
     duplicate = F.size(F.array_distinct(bins)) != F.size(bins)
     df = df.withColumn("reject_reason",
                        F.when(pl.isNull(), F.lit("field_count"))
-                       .when(F.size("_pieces") == 0, F.lit("empty"))
+                       .when(F.col("_n") == 0, F.lit("empty"))
                        .when(~F.col("_wellformed"), F.lit("malformed"))
                        .when(bad_bin, F.lit("bin_range"))
                        .when(bad_weight, F.lit("weight_range"))
                        .when(duplicate, F.lit("duplicate_bin")))
     df = df.withColumn("features", F.when(F.col("reject_reason").isNull(), F.sort_array(
         F.col("_entries").cast(FEATURES))))
-    return df.drop("_pieces", "_wellformed", "_entries")
+    return df.drop("_n", "_wellformed", "_flat", "_entries")
 
 
 def java_float_text(weight: Column) -> Column:
