@@ -60,6 +60,12 @@ def probe_clusters(spark: SparkSession, folder: str, nprobe: int = NPROBE) -> Da
             .select("seq", "query_id", F.col("probe_rank").cast("int"), "cluster", "sqdist"))
 
 
+def center_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded squared distance from every valid query arrival to every saved center."""
+    return probe_clusters(spark, folder, nprobe=1 << 30).select(
+        "seq", "query_id", "cluster", "sqdist")
+
+
 def candidate_counts(spark: SparkSession, folder: str, nprobe: int = NPROBE) -> DataFrame:
     """Corpus candidates each valid query arrival scores under cluster probing."""
     return _candidate_counts(inputs.queries(spark, folder), _sizes(spark, folder),

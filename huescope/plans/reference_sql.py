@@ -337,3 +337,7 @@ per AS (SELECT g.nprobe, e.seq, sum(e.c) AS n_exact, sum(least(e.c, coalesce(f.c
         GROUP BY g.nprobe, e.seq)
 SELECT CAST(nprobe AS INTEGER) AS nprobe, count(*) AS queries, avg(n_hit / n_exact) AS mean_recall
 FROM per WHERE n_exact > 0 GROUP BY nprobe""")
+
+# Squared distance of every valid arrival to every center.
+CENTER_DISTANCES = BASE + """
+SELECT p.seq, v.query_id, p.cluster, p.sqdist FROM probes p JOIN vq v USING (seq)"""
