@@ -34,9 +34,13 @@ from huescope.operators.clustering import assign, route
 from huescope.schema import DIM, NPROBE, ROUND_DIGITS, TOP_N
 from huescope.session import ship_package
 
-# Target rows per bucket side; they bound the memory of one scoring call.
-QUERY_ROWS_PER_BUCKET = 2048
-CORPUS_ROWS_PER_BUCKET = 4096
+# Target rows per bucket side.  A probe is repeated once per corpus slice and a
+# corpus row once per query slice, so the shuffled volume is about
+# pairs / side for square buckets: larger sides shuffle less, smaller ones
+# spread a hot cluster over more tasks.  8192 x 8192 keeps one scoring call
+# near 7e7 pairs (tens of seconds) with memory bounded by the kernel's blocks.
+QUERY_ROWS_PER_BUCKET = 8192
+CORPUS_ROWS_PER_BUCKET = 8192
 
 
 def vector_key(features: str = "features") -> list:
