@@ -34,13 +34,12 @@ from huescope.operators.clustering import assign, route
 from huescope.schema import DIM, NPROBE, ROUND_DIGITS, TOP_N
 from huescope.session import ship_package
 
-# Target rows per bucket side.  A probe is repeated once per corpus slice and a
-# corpus row once per query slice, so the shuffled volume is about
-# pairs / side for square buckets: larger sides shuffle less, smaller ones
-# spread a hot cluster over more tasks.  8192 x 8192 keeps one scoring call
-# near 7e7 pairs (tens of seconds) with memory bounded by the kernel's blocks.
-QUERY_ROWS_PER_BUCKET = 8192
-CORPUS_ROWS_PER_BUCKET = 8192
+# Work bound of one scoring call, in (query, corpus row) pairs: a few seconds
+# of kernel time.  A cluster with more pairs is cut into that many buckets;
+# the split between query slices and corpus slices is chosen to repeat as few
+# rows as possible (a probe is repeated once per corpus slice, a corpus row
+# once per query slice).
+PAIRS_PER_BUCKET = 1 << 23
 
 
 def vector_key(features: str = "features") -> list:
@@ -86,12 +85,15 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     probes = materialize(probes)
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
     h_stats = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("nh"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("nq") * F.col("nh") / PAIRS_PER_BUCKET))
+    sq = F.least(F.col("nq"), F.greatest(F.lit(1), F.ceil(F.sqrt(
+        F.col("_b") * F.col("nq") / F.col("nh")))))
     stats = (p_stats.join(h_stats, "cluster")
-             .select("cluster",
-                     F.greatest(F.lit(1), F.ceil(F.col("nq") / QUERY_ROWS_PER_BUCKET)).cast("int")
-                     .alias("sq"),
-                     F.greatest(F.lit(1), F.ceil(F.col("nh") / CORPUS_ROWS_PER_BUCKET)).cast("int")
-                     .alias("sh")))
+             .withColumn("_b", buckets)
+             .withColumn("sq", sq.cast("int"))
+             .withColumn("sh", F.least(F.col("nh"), F.greatest(
+                 F.lit(1), F.ceil(F.col("_b") / F.col("sq")))).cast("int"))
+             .select("cluster", "sq", "sh"))
     # stats has at most one row per center, so broadcasting it is bounded by k.
     left = (probes.join(F.broadcast(stats), "cluster")
             .select("cluster",

@@ -132,9 +132,8 @@ def test_recall_curve_monotone(spark, small):
 
 
 def test_split_buckets_give_the_same_answer(spark, monkeypatch):
-    # Tiny bucket bounds force every cluster into many query and corpus slices.
-    monkeypatch.setattr(S, "QUERY_ROWS_PER_BUCKET", 3)
-    monkeypatch.setattr(S, "CORPUS_ROWS_PER_BUCKET", 7)
+    # A tiny work bound forces every cluster into many query and corpus slices.
+    monkeypatch.setattr(S, "PAIRS_PER_BUCKET", 20)
     rng = np.random.default_rng(21)
     dim = 48
     corpus = _random_hists(rng, 150, dim)
