@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""SQL statements (DuckDB dialect) of what the jobs compute.
 
 These statements restate the rules of the jobs in plain SQL over the input
 tables registered as views under their own names.  The test suite runs them

@@ -7,7 +7,7 @@ import pytest
 
 from huescope.operators import clustering, search as S
 from huescope.plans import search as plans
-from huescope.plans.reference_sql import SEARCH_BATCH
+from huescope.plans.expected_sql import SEARCH_BATCH
 
 FEAT = "array<struct<bin:int,weight:double>>"
 
@@ -117,7 +117,7 @@ def _oracle(folder, sql):
     return con.execute(sql).fetchall()
 
 
-def test_search_batch_matches_reference_sql(spark, small):
+def test_search_batch_matches_expected_sql(spark, small):
     got = sorted(tuple(r) for r in plans.search_batch(spark, small).collect())
     want = sorted(_oracle(small, SEARCH_BATCH))
     assert got == want
