@@ -13,22 +13,15 @@ from pyspark.sql import functions as F
 
 from huescope.schema import DIM, FEATURES
 
-# A bin is a decimal integer with an optional sign.
-INT_RE = r"^[+-]?[0-9]+$"
-# A weight is a decimal number: digits with an optional point and exponent,
-# or NaN / Infinity, with an optional sign and no spaces.
-NUM_RE = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
-# A whole payload: comma-separated pieces, each empty or ``bin:weight``.
+# A whole payload: comma-separated pieces, each empty or ``bin:weight``, where
+# a bin is a decimal integer with an optional sign and a weight a decimal
+# number (optional point and exponent) or NaN / Infinity, with no spaces.
 _PIECE = r"[+-]?[0-9]+:[+-]?(?:NaN|Infinity|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
 PAYLOAD_RE = r"^(?:" + _PIECE + r")?(?:,(?:" + _PIECE + r")?)*$"
 # A dense field is read the way Java reads a double: surrounding white space
 # allowed, and an optional float/double type suffix.
 DENSE_NUM_RE = (r"^\s*[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\s*$")
 
-# Reject reasons of a sparse record, in the order they are tested.
-REJECT_REASONS = ("field_count", "empty", "malformed", "bin_range", "weight_range",
-                  "duplicate_bin")
-
 
 def trimmed_fields(value: Column) -> Column:
     """Fields of a line after dropping trailing carriage returns, then trailing tabs."""

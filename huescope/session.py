@@ -61,22 +61,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote schemes)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
