@@ -65,10 +65,15 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     is by distance, then id by code point; a row repeated ``copies`` times may
     fill that many ranks.  Candidates are screened with a fast vectorised
     distance and a safety margin of two rounding units, then the survivors are
-    scored exactly.  Returns ``k1, k2, id, distance``.
+    scored exactly.  Returns ``k1, k2, id, distance``, plus ``probe_rank``
+    when the query rows carry one.
     """
-    schema = pa.schema([("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.string()),
-                        ("distance", pa.float64())])
+    fields = [("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.string()),
+              ("distance", pa.float64())]
+    tagged = "probe_rank" in left.column_names
+    if tagged:
+        fields.append(("probe_rank", pa.int32()))
+    schema = pa.schema(fields)
     nq, nh = left.num_rows, right.num_rows
     if nq == 0 or nh == 0:
         return schema.empty_table()
@@ -92,6 +97,8 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     q_bins = q_bins.astype(np.int64)
     k1 = left.column("k1").to_numpy()
     k2 = left.column("k2").to_numpy()
+    tags = left.column("probe_rank").to_numpy() if tagged else None
+    out_tag = []
 
     out_k1, out_k2, out_id, out_d = [], [], [], []
     step = max(1, min(nq, _BLOCK // max(1, len(h_bins), dim, n_cand)))
@@ -125,16 +132,21 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         r_sorted = r_idx[srt]
         first = np.searchsorted(r_sorted, r_sorted, side="left")
         pick = srt[(np.arange(len(srt)) - first) < keep]
+        if tagged:
+            out_tag.append(tags[a:b][r_idx[pick]])
         out_k1.append(k1[a:b][r_idx[pick]])
         out_k2.append(k2[a:b][r_idx[pick]])
         out_id.extend(ids[i] for i in cand[s_idx[pick]].tolist())
         out_d.append(exact[pick])
-    return pa.table({
+    columns = {
         "k1": pa.array(np.concatenate(out_k1), pa.int64()),
         "k2": pa.array(np.concatenate(out_k2), pa.int64()),
         "id": pa.array(out_id, pa.string()),
         "distance": pa.array(np.concatenate(out_d), pa.float64()),
-    }, schema=schema)
+    }
+    if tagged:
+        columns["probe_rank"] = pa.array(np.concatenate(out_tag).astype(np.int32), pa.int32())
+    return pa.table(columns, schema=schema)
 
 
 def round_array(x: np.ndarray, digits: int) -> np.ndarray:

@@ -74,13 +74,13 @@ def probes_for(vectors: DataFrame, centers: DataFrame, nprobe: int) -> DataFrame
 
 
 def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: int = DIM,
-                 per_probe: bool = False) -> DataFrame:
+                 with_rank: bool = False) -> DataFrame:
     """Score every probe against its cluster's members; best ``top_n`` per probe.
 
-    ``probes``: ``k1, k2, features, cluster`` (plus ``probe_rank`` when
-    ``per_probe``).  ``index``: ``id, features, cluster, copies``.
-    Returns ``k1, k2, cluster, id, distance`` -- per bucket partial top lists;
-    callers rank across buckets.
+    ``probes``: ``k1, k2, features, cluster`` (and ``probe_rank``).
+    ``index``: ``id, features, cluster, copies``.  Returns ``cluster, k1, k2,
+    id, distance`` (plus ``probe_rank`` with ``with_rank``) -- per bucket
+    partial top lists; callers rank across buckets.
     """
     probes = materialize(probes)
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
@@ -101,7 +101,8 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
                     F.explode(F.sequence(F.lit(0), F.col("sh") - 1)).alias("hs"),
                     "k1", "k2",
                     F.transform("features", lambda e: e["bin"]).alias("qbins"),
-                    F.transform("features", lambda e: e["weight"]).alias("qw")))
+                    F.transform("features", lambda e: e["weight"]).alias("qw"),
+                    *(["probe_rank"] if with_rank else [])))
     right = (index.join(F.broadcast(stats), "cluster")
              .select("cluster",
                      F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qs"),
@@ -113,8 +114,10 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     ship_package(probes.sparkSession)
     kernel = partial(_bucket, dim=dim, top_n=top_n)
     keys = ["cluster", "qs", "hs"]
-    return (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-            .applyInArrow(kernel, "cluster int, k1 long, k2 long, id string, distance double"))
+    schema = "cluster int, k1 long, k2 long, id string, distance double"
+    if with_rank:
+        schema += ", probe_rank int"
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)
 
 
 def _bucket(key, left, right, dim, top_n):

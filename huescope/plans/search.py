@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from huescope.functions.partitioning import materialize
 from huescope.operators import search as S
 from huescope.operators.neardup import near_duplicates
 from huescope.plans import inputs
@@ -32,16 +31,15 @@ def search_exhaustive(spark: SparkSession, folder: str, top_n: int = TOP_N) -> D
 
 
 def _per_probe_scores(spark: SparkSession, folder: str, top_n: int):
-    """Best ``top_n`` per (query vector, cluster) over every cluster, with probe ranks."""
+    """Best ``top_n`` per (query vector, cluster bucket) over every cluster, with probe ranks."""
     centers = inputs.centers(spark, folder)
     index = S.prepare_index(inputs.corpus(spark, folder), centers)
     keyed = inputs.queries(spark, folder).select("seq", "query_id", "features", *S.vector_key())
     vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
-    probes = materialize(S.probes_for(vectors, centers, 1 << 30))
-    scored = S.score_probes(probes, index, top_n, DIM)
-    per_probe = S.rank_top(scored, ["k1", "k2", "cluster"], top_n).drop("rank")
-    ranked = per_probe.join(probes.select("k1", "k2", "cluster", "probe_rank"),
-                            ["k1", "k2", "cluster"])
+    probes = S.probes_for(vectors, centers, 1 << 30)
+    # Each bucket's best top_n per probe, tagged with the cluster's probe rank;
+    # the ordered running counts downstream pick the first top_n per count.
+    ranked = S.score_probes(probes, index, top_n, DIM, with_rank=True)
     return keyed, ranked
 
 
