@@ -2,12 +2,12 @@
 
 The centers of a model are few (``k`` rows of ``dim`` doubles).  Their size is
 checked, and if they fit the limit they are broadcast as one dense matrix;
-each histogram row then gets its squared distance to every center from its
-own non-zero bins only:
+each histogram row then gets its squared distance to every center as
 
-    |h - c|^2 = |c|^2 + sum over non-zero bins i of h_i * (h_i - 2 c_i)
+    |h - c|^2 = |h|^2 + |c|^2 - 2 h.c
 
-computed map-side in Arrow batches with NumPy.  A model too large for one
+with the dot products of a block of rows taken in one matrix product,
+map-side in Arrow batches with NumPy (rows are never shuffled for routing).  A model too large for one
 broadcast is routed slice by slice, each slice within the limit, keeping the
 best ``nprobe`` so far and checkpointing between slices.  Distances are
 rounded before comparison and ties go to the lower cluster id, so routing is
