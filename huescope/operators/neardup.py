@@ -11,7 +11,10 @@ then scored exactly.  Rare bins come first, so prefixes are short and the
 candidate groups small.  A pair is further dropped when, at a shared prefix
 bin, either row has less than ``1 - t`` of its weight left from that bin on:
 bins before the first shared one cannot contribute to the overlap
-(positional filtering, as in PPJoin).
+(positional filtering, as in PPJoin).  Last, the weights summed over 64
+coarse groups of bins bound the overlap from above (a sum of minima over
+groups is at least the sum over bins), a cheap check on short dense arrays
+before the exact score.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huescope.schema import ROUND_DIGITS
+from huescope.schema import DIM, ROUND_DIGITS
+
+# Bins per coarse group of the upper-bound check.
+GROUP_WIDTH = 64
 
 
 _DEC = "decimal(38,24)"
@@ -39,6 +45,22 @@ def intersection_distance(a: F.Column, b: F.Column, digits: int = ROUND_DIGITS)
     return F.round(F.lit(1).cast(_DEC) - total, digits).cast("double")
 
 
+def coarse_groups(features: F.Column, dim: int = DIM) -> F.Column:
+    """Dense ``array<double>`` of a histogram's weight summed per group of bins."""
+    groups = -(-dim // GROUP_WIDTH)
+    empty = F.array().cast("array<struct<g:int,s:double>>")
+    sparse = F.aggregate(features, empty, lambda acc, e: F.when(
+        (F.size(acc) > 0) & (F.element_at(acc, -1)["g"] == F.floor(e["bin"] / GROUP_WIDTH)),
+        F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
+            F.element_at(acc, -1)["g"].alias("g"),
+            (F.element_at(acc, -1)["s"] + e["weight"]).alias("s")))))
+        .otherwise(F.array_append(acc, F.struct(
+            F.floor(e["bin"] / GROUP_WIDTH).cast("int").alias("g"), e["weight"].alias("s")))))
+    return F.aggregate(sparse, F.array().cast("array<double>"), lambda acc, c: F.concat(
+        acc, F.array_repeat(F.lit(0.0), c["g"] - F.size(acc)), F.array(c["s"])),
+        lambda acc: F.concat(acc, F.array_repeat(F.lit(0.0), F.lit(groups) - F.size(acc))))
+
+
 def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
     """``id_a, id_b, distance`` for id pairs in one cluster within ``threshold``.
 
@@ -63,7 +85,8 @@ def candidate_pairs(index: DataFrame, threshold: float):
         F.array(e["df"])))
     dense_df = (freq.agg(F.sort_array(F.collect_list(F.struct("bin", "df"))).alias("f"))
                 .select(F.flatten(runs).alias("dfarr")))
-    keyed = rows.withColumn("row", F.xxhash64("id", "features", "cluster"))
+    keyed = (rows.withColumn("row", F.xxhash64("id", "features", "cluster"))
+             .withColumn("coarse", coarse_groups(F.col("features"))))
     ordered = (keyed.crossJoin(F.broadcast(dense_df))
                .select("row", "cluster", F.sort_array(F.transform("features", lambda e: F.struct(
                    F.get(F.col("dfarr"), e["bin"]).alias("df"), e["bin"].alias("bin"),
@@ -87,6 +110,14 @@ def candidate_pairs(index: DataFrame, threshold: float):
                     & (F.least(F.col("a.rest"), F.col("b.rest")) >= F.lit(need)))
              .select(F.col("a.row").alias("ra"), F.col("b.row").alias("rb"))
              .distinct())
+    # Upper bound from coarse groups; a small slack keeps rounding from
+    # dropping a true match (the exact score decides afterwards).
+    ca = keyed.select(F.col("row").alias("ra"), F.col("coarse").alias("ca"))
+    cb = keyed.select(F.col("row").alias("rb"), F.col("coarse").alias("cb"))
+    bound = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)),
+                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    pairs = (pairs.join(ca, "ra").join(cb, "rb")
+             .where(bound >= F.lit(need - 1e-6)).select("ra", "rb"))
     return keyed, pairs
 
 
