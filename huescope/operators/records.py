@@ -17,6 +17,9 @@ from huescope.schema import DIM
 def scan_sparse(lines: DataFrame, value_col: str = "value", dim: int = DIM) -> DataFrame:
     """Admit, validate and parse sparse records, one output row per input row.
 
+    Every input column is carried through, so callers select the columns
+    they need before calling (the parse is fenced and would keep them read).
+
     Adds ``id`` (first tab field, exactly as written), ``accepted`` (exactly two
     fields after trailing CR and tabs are dropped), ``ack`` (reply to the
     sender), ``features`` (sorted, null unless valid) and ``reject_reason``.
@@ -64,7 +67,7 @@ def query_validate(query_lines: DataFrame, dim: int = DIM) -> DataFrame:
     """``seq, query_id, features, reject_reason`` for every distinct arrival."""
     # Parse before removing redeliveries: copies parse identically, and the
     # parse then runs over the scan's partitions rather than after a shuffle.
-    return distinct_arrivals(scan_sparse(query_lines, dim=dim)
+    return distinct_arrivals(scan_sparse(query_lines.select("seq", "value"), dim=dim)
                              .select("seq", F.col("id").alias("query_id"), "features",
                                      "reject_reason"))
 

@@ -17,6 +17,9 @@ def test_search_plan_shape(spark, small):
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
     assert "FlatMapCoGroupsInArrow" in plan
+    # Only the columns the search needs are read from the inputs.
+    schemas = set(re.findall(r"ReadSchema: (struct<[^ ]*>)", plan))
+    assert schemas == {"struct<seq:bigint,value:string>", "struct<value:string>"}
 
 
 def test_scans_read_only_needed_columns(spark, small):
