@@ -82,6 +82,10 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     h_bins = h_bins.astype(np.int64)
     nonempty = np.diff(h_off) > 0
     starts = h_off[:-1][nonempty]
+    # Queries are made dense only over the bins this bucket's corpus rows use.
+    used = np.unique(h_bins)
+    h_pos = np.searchsorted(used, h_bins)
+    width = max(1, len(used))
     ids = right.column("id").to_pylist()
     order = sorted(range(nh), key=ids.__getitem__)
     id_rank = np.empty(nh, dtype=np.int64)
@@ -101,13 +105,16 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     out_tag = []
 
     out_k1, out_k2, out_id, out_d = [], [], [], []
-    step = max(1, min(nq, _BLOCK // max(1, len(h_bins), dim, n_cand)))
+    step = max(1, min(nq, _BLOCK // max(1, len(h_bins), width, n_cand)))
     for a in range(0, nq, step):
         b = min(nq, a + step)
-        dense = np.zeros((b - a, dim))
+        dense = np.zeros((b - a, width))
         rows = np.repeat(np.arange(b - a), np.diff(q_off[a:b + 1]))
-        dense[rows, q_bins[q_off[a]:q_off[b]]] = q_w[q_off[a]:q_off[b]]
-        mins = np.minimum(dense[:, h_bins], h_w[None, :])
+        qb = q_bins[q_off[a]:q_off[b]]
+        pos = np.minimum(np.searchsorted(used, qb), width - 1)
+        hit = used[pos] == qb if len(used) else np.zeros(len(qb), dtype=bool)
+        dense[rows[hit], pos[hit]] = q_w[q_off[a]:q_off[b]][hit]
+        mins = np.minimum(dense[:, h_pos], h_w[None, :])
         shared = np.zeros((b - a, nh))
         if len(h_bins):
             shared[:, nonempty] = np.add.reduceat(mins, starts, axis=1)

@@ -86,7 +86,9 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
     h_stats = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("nh"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("nq") * F.col("nh") / PAIRS_PER_BUCKET))
-    sq = F.least(F.col("nq"), F.greatest(F.lit(1), F.ceil(F.sqrt(
+    # With B buckets, sq query slices and B / sq corpus slices repeat
+    # nq * B / sq + nh * sq rows, least at sq = sqrt(B * nq / nh), within 1..B.
+    sq = F.least(F.col("_b"), F.col("nq"), F.greatest(F.lit(1), F.ceil(F.sqrt(
         F.col("_b") * F.col("nq") / F.col("nh")))))
     stats = (p_stats.join(h_stats, "cluster")
              .withColumn("_b", buckets)

@@ -61,8 +61,9 @@ def _recall_by_nprobe(ranked: DataFrame, nprobes, top_n: int) -> DataFrame:
         F.array(*[((F.col("probe_rank") <= p)
                    & (F.sum(F.when(F.col("probe_rank") <= p, 1).otherwise(0)).over(w) <= top_n))
                   for p in nprobes]).alias("found"))
-    per_p = (flagged.select("k1", "k2", "id", "distance", "exact",
-                            F.posexplode("found").alias("i", "in_found"))
+    per_p = (flagged.where(F.col("exact") | F.exists("found", lambda x: x))
+             .select("k1", "k2", "id", "distance", "exact",
+                     F.posexplode("found").alias("i", "in_found"))
              .where(F.col("exact") | F.col("in_found"))
              .withColumn("nprobe", F.element_at(F.array(*[F.lit(int(p)) for p in nprobes]),
                                                 F.col("i") + 1)))
