@@ -151,3 +151,18 @@ def test_split_buckets_give_the_same_answer(spark, monkeypatch):
     want = _brute(queries, corpus, centers, 2, 6, dim)
     for qi, hits in want.items():
         assert [(d, i) for _, d, i in sorted(got.get(qi, []))] == hits
+
+
+def test_routing_in_slices_matches_one_broadcast(spark):
+    rng = np.random.default_rng(17)
+    dim = 32
+    corpus = _random_hists(rng, 60, dim)
+    centers = [(c, [float(x) for x in rng.random(dim) / dim]) for c in range(7)]
+    cdf = spark.createDataFrame(centers, "cluster int, center array<double>")
+    hdf = spark.createDataFrame(corpus, f"id string, features {FEAT}")
+    whole = clustering.route(hdf, cdf, 3).collect()
+    # A limit of two centers per broadcast forces four slices.
+    sliced = clustering.route(hdf, cdf, 3, max_bank_bytes=2 * dim * 8).collect()
+    key = lambda r: (r["id"], str(r["features"]))
+    assert sorted(((key(r), [tuple(p) for p in r["_probes"]]) for r in whole)) == \
+        sorted(((key(r), [tuple(p) for p in r["_probes"]]) for r in sliced))
