@@ -18,8 +18,8 @@ SHARDS = 8
 KEPT_SHARE = 0.97  # of a shard's fair share that stays put when the map is edited
 
 
-def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Key, size, checksum and virtual slot of every document.
+def with_slots(docs: DataFrame, slots: int = SLOTS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Key, size, checksum and virtual slot of every document, and the ``carried`` columns.
 
     The slot depends on ``doc_id`` alone, or on the text where ``doc_id`` is null.
     """
@@ -29,7 +29,7 @@ def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.pmod(key, F.lit(slots)).cast("int").alias("virtual_slot"))
+        F.pmod(key, F.lit(slots)).cast("int").alias("virtual_slot"), *carried)
 
 
 def slot_loads(rows: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -99,22 +99,24 @@ def place(rows: DataFrame, slot_map: DataFrame, loads: DataFrame, slots: int = S
             .withColumn("slot", F.col("start") + F.col("nth") - 1))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Put all documents into ``shards`` shards of nearly equal bytes.
 
     Returns one row per input row: ``doc_id, size, text_crc32, law, shard,
-    slot, grown_shard, virtual_slot, map_version``.  A null text counts as
+    slot, grown_shard, virtual_slot, map_version`` and the ``carried`` columns
+    of ``docs``, such as the text.  A null text counts as
     empty, repeated rows are placed one by one, and an empty table gives an
     empty result.  Both map versions are stored with the run.
     """
-    rows = with_slots(docs)
+    rows = with_slots(docs, carried=carried)
     loads = stored(slot_loads(rows), "slot-loads")
     initial = first_map(loads, shards)
     versions = stored(initial.unionByName(rebalance(initial, loads, shards)), "slot-map")
     return place(rows, versions.filter("version = 1"), loads).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
-        F.col("version").alias("map_version"))
+        F.col("version").alias("map_version"), *carried)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
