@@ -17,7 +17,7 @@ from huescope.schema import DIM, FEATURES
 # a bin is a decimal integer with an optional sign and a weight a decimal
 # number (optional point and exponent) or NaN / Infinity, with no spaces.
 _PIECE = r"[+-]?[0-9]+:[+-]?(?:NaN|Infinity|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
-PAYLOAD_RE = r"^(?:" + _PIECE + r")?(?:,(?:" + _PIECE + r")?)*$"
+PAYLOAD_RE = r"^(?:" + _PIECE + r")?+(?:,(?:" + _PIECE + r")?+)*+$"
 # A dense field is read the way Java reads a double: surrounding white space
 # allowed, and an optional float/double type suffix.
 DENSE_NUM_RE = (r"^\s*[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\s*$")
