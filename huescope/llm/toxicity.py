@@ -25,7 +25,7 @@ TRAINING_ROWS = 8_000  # labelled documents the model is fitted on, at most
 STEPS = 150
 TOXIC = 0.7
 MIN_DOCUMENTS = 4  # a word of fewer training documents has no weight
-PENALTY = 1e-3
+PENALTY = 0.2  # on a weight of 1, as a share of one document's likelihood
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -44,8 +44,16 @@ def sentence_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     return words.astype(np.int64), sentence, owner, starts
 
 
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -500, 500)))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Word weights, with the bias last, that maximise the likelihood of the document labels."""
+    """Word weights, with the bias last, that maximise the likelihood of the document labels.
+
+    A word can make a sentence toxic but not clean it, so no weight is
+    negative; a word counts once per sentence.
+    """
     parts, sentences = [], 0
     for first, data, offsets in ta.text_blocks(texts):
         words, sentence, owner, _ = sentence_words(data, offsets)
@@ -60,9 +68,9 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     text_of[sentence] = owner
     pairs = np.unique(words * len(texts) + owner) // len(texts)
     common = np.bincount(pairs, minlength=1 << BITS) >= MIN_DOCUMENTS
-    kept = common[words]
-    used, words = np.unique(words[kept], return_inverse=True)
-    sentence = sentence[kept]
+    pairs = np.unique((sentence[common[words]] << BITS) | words[common[words]])
+    sentence = pairs >> BITS
+    used, words = np.unique(pairs & ((1 << BITS) - 1), return_inverse=True)
     value = np.zeros(len(used) + 1)
     value[-1] = weights[-1]
     mean, square = np.zeros_like(value), np.zeros_like(value)
@@ -70,12 +78,14 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
         score = np.bincount(sentence, value[words], sentences) + value[-1]
         hazard = np.bincount(text_of, np.logaddexp(0, score), len(texts))
         slope = np.where(toxic == 1, -1 / np.expm1(np.clip(hazard, 1e-6, 50)), 1.0)
-        by_sentence = slope[text_of] / (1 + np.exp(-score))
+        by_sentence = slope[text_of] * _chance(score)
         gradient = np.append(np.bincount(words, by_sentence[sentence], len(used)), by_sentence.sum())
-        gradient = gradient / len(texts) + PENALTY * np.append(np.sign(value[:-1]), 0) * 0.1
+        gradient[:-1] += PENALTY
+        gradient /= len(texts)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient ** 2 - square)
         value -= 0.2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-5)
+        value[:-1] = np.maximum(value[:-1], 0)
     weights[used], weights[-1] = value[:-1], value[-1]
     return weights
 
@@ -88,13 +98,16 @@ def scored(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[np.ndarray, n
         at = np.full(n, -1, dtype=np.int64)
         hazard, worst = np.zeros(n), np.zeros(n)
         if len(words):
-            score = np.bincount(sentence, weights[words]) + weights[-1]
+            heavy = weights[words] > 0
+            pairs = np.unique((sentence[heavy] << BITS) | words[heavy])
+            score = weights[-1] + np.bincount(pairs >> BITS, weights[pairs & ((1 << BITS) - 1)],
+                                              int(sentence[-1]) + 1)
             first = np.flatnonzero(np.diff(sentence, prepend=-1))
             text_of = owner[first]
             hazard = np.bincount(text_of, np.logaddexp(0, score), n)
             order = np.lexsort((-first, score, text_of))
             last = order[np.append(np.diff(text_of[order]) != 0, True)]
-            worst[text_of[last]] = 1 / (1 + np.exp(-score[last]))
+            worst[text_of[last]] = _chance(score[last])
             at[text_of[last]] = starts[first[last]] - offsets[text_of[last]]
         yield -np.expm1(-hazard), worst, at
 
