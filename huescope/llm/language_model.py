@@ -27,7 +27,7 @@ from huescope.session import ship_package
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-BUCKET_BYTES = 32 << 20  # of text whose words share a bucket
+BUCKET_BYTES = 16 << 20  # of text whose words share a bucket
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
     ("words", pa.list_(pa.int64())),  # distinct, with the number of occurrences of each in ``runs``
@@ -123,13 +123,13 @@ def _pair_scores(buckets: int, total: int):
             before = np.zeros((len(words), 8), dtype=np.uint8)
             before[:, 2:] = upper.reshape(-1, 6)
             before = before.view(np.uint64).ravel()
+            del upper, rows
             distinct, place, count = np.unique(words, return_inverse=True, return_counts=True)
-            alone = count[place]
+            score = np.log(BACKOFF * count[place] / total)
             _, place, pairs = np.unique(ta.mixed(words * np.uint64(3) + before), return_inverse=True,
                                         return_counts=True)
-            together = pairs[place]
-            seen = (together >= MIN_COUNT) & (before != 0)
-            score = np.where(seen, np.log(together), np.log(BACKOFF * alone / total))
+            seen = (pairs[place] >= MIN_COUNT) & (before != 0)
+            score[seen] = np.log(pairs[place[seen]])
             yield _batch([_summed(bucket, docs, score),
                           _row(bucket, distinct.view(np.int64), count.astype(np.int32))])
             for row in _dealt(before[seen], docs[seen], buckets):
@@ -143,8 +143,8 @@ def _previous_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         sums = [r for r in rows if r["sums"].is_valid]
         asked = [r for r in rows if r["rows"].is_valid]
         table = [r for r in rows if not r["rows"].is_valid and not r["sums"].is_valid]
-        for row in sums:
-            yield _batch([_row(bucket, docs=_values(row, "docs"), sums=_values(row, "sums"))])
+        names = [_values(r, "docs") for r in sums]
+        parts = [_values(r, "sums") for r in sums]
         if asked:
             # Only the upper six bytes of a previous word are known.
             known = np.concatenate([_values(r, "words").view(np.uint64) for r in table])
@@ -153,7 +153,9 @@ def _previous_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             known, count = known[order] >> np.uint64(16), count[order]
             words, docs = _occurrences(asked)
             at = np.searchsorted(known, words >> np.uint64(16))
-            yield _batch([_summed(bucket, docs, -np.log(count[at]))])
+            names.append(docs)
+            parts.append(-np.log(count[at]))
+        yield _batch([_summed(bucket, np.concatenate(names), np.concatenate(parts))])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
