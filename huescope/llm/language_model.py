@@ -6,7 +6,8 @@ times backs off to ``BACKOFF`` * count(word) / count(all words).  The count
 tables cover all documents and are partitioned by a hash of the word.  The
 words of all documents are dealt out the same way, so they meet their counts
 in two steps: pairs by their second word, then the previous words of the pairs
-that count.  Each partition returns one partial sum per document.
+that count.  The counts of frequent words, of which there is a bounded number,
+are sent to all tasks, so that few words need the second step.  Each partition returns one partial sum per document.
 
 Between the steps the words travel as arrays, one row for each batch of
 documents and bucket, because a row per word would be several times larger.
@@ -27,6 +28,7 @@ from huescope.session import ship_package
 
 BACKOFF = 0.4
 MIN_COUNT = 2
+FREQUENT = 1 << 18  # a word with at least 1/FREQUENT of all occurrences is frequent; so many exist at most
 BUCKET_BYTES = 16 << 20  # of text whose words share a bucket
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
@@ -49,13 +51,16 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
 
+def _bucket_of(words: np.ndarray, buckets: int) -> np.ndarray:
+    return (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
 def _dealt(words: np.ndarray, docs: np.ndarray, buckets: int, previous: np.ndarray | None = None
            ) -> Iterator[dict]:
     """Occurrences of words as one row per bucket, sorted by word."""
     order = np.argsort(words, kind="stable")
     words, docs = words[order], docs[order]
-    bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    cuts = np.searchsorted(_bucket_of(words, buckets), np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):
         own = slice(cuts[b], cuts[b + 1])
         distinct, runs = np.unique(words[own], return_counts=True)
@@ -67,6 +72,33 @@ def _dealt(words: np.ndarray, docs: np.ndarray, buckets: int, previous: np.ndarr
                    rows.astype(np.int32), names)
 
 
+def _word_counts(buckets: int):
+    """Occurrences of every word in a batch, dealt to buckets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.concatenate([np.zeros(0, np.uint64), *[
+                ta.word_hashes(data, *ta.word_spans(data, offsets)[:2])
+                for _, data, offsets in ta.text_blocks(batch.column("text"))]])
+            distinct, runs = np.unique(words, return_counts=True)
+            cuts = np.searchsorted(_bucket_of(distinct, buckets), np.arange(buckets + 1))
+            yield _batch([_row(b, distinct[cuts[b]:cuts[b + 1]].view(np.int64),
+                               runs[cuts[b]:cuts[b + 1]].astype(np.int32)) for b in range(buckets)])
+    return run
+
+
+def _frequent_words(least: float):
+    """Words with at least ``least`` occurrences, with their counts in ``sums``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in _by_bucket(batches):
+            distinct, place = np.unique(np.concatenate([_values(r, "words") for r in rows]),
+                                        return_inverse=True)
+            count = np.bincount(place, np.concatenate([_values(r, "runs") for r in rows]),
+                                len(distinct))
+            kept = count >= least
+            yield _batch([_row(bucket, words=distinct[kept], sums=count[kept])])
+    return run
+
+
 def _pairs(buckets: int):
     """Every word of a text with the one before it (0 for the first)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +146,10 @@ def _summed(bucket: int, docs: np.ndarray, values: np.ndarray) -> dict:
     return _row(bucket, docs=names, sums=np.bincount(place, values, len(names)))
 
 
-def _pair_scores(buckets: int, total: int):
-    """Scores of pairs up to the count of their first word, which is passed on."""
+def _pair_scores(buckets: int, total: int, frequent):
+    """Scores of pairs; those whose first word is not frequent still lack its count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_count = frequent.value
         for bucket, rows in _by_bucket(batches):
             words, docs = _occurrences(rows)
             upper = np.frombuffer(b"".join(r["previous"].as_py() for r in rows), np.uint8)
@@ -130,6 +163,10 @@ def _pair_scores(buckets: int, total: int):
                                         return_counts=True)
             seen = (pairs[place] >= MIN_COUNT) & (before != 0)
             score[seen] = np.log(pairs[place[seen]])
+            at = np.minimum(np.searchsorted(known, before >> np.uint64(16)), len(known) - 1)
+            found = seen & (known[at] == before >> np.uint64(16))
+            score[found] -= np.log(known_count[at[found]])
+            seen &= ~found
             yield _batch([_summed(bucket, docs, score),
                           _row(bucket, distinct.view(np.int64), count.astype(np.int32))])
             for row in _dealt(before[seen], docs[seen], buckets):
@@ -173,9 +210,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "text-sizes")
     total, size = sizes.agg(F.sum("n_words"), F.sum(F.col("bytes").cast("long"))).first()
     buckets = max(1, -(-(size or 0) // BUCKET_BYTES))
+    words = (keyed.select("text").mapInArrow(_word_counts(buckets), _DDL)
+             .repartition(buckets, "bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_frequent_words((total or 1) / FREQUENT), _DDL)
+             .select(F.explode(F.arrays_zip("words", "sums")).alias("w")).select("w.*").toArrow())
+    known = words.column("words").to_numpy().view(np.uint64) >> np.uint64(16)
+    order = np.argsort(known)
+    # One entry more than there are words keeps look-ups within the table.
+    frequent = docs.sparkSession.sparkContext.broadcast((
+        np.append(known[order], ~np.uint64(0)), np.append(words.column("sums").to_numpy()[order], 1)))
     pairs = keyed.select("doc", "text").mapInArrow(_pairs(buckets), _DDL)
     first = (pairs.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_pair_scores(buckets, total or 1), _DDL))
+             .mapInArrow(_pair_scores(buckets, total or 1, frequent), _DDL))
     second = (first.repartition(buckets, "bucket").sortWithinPartitions("bucket")
               .mapInArrow(_previous_scores, _DDL))
     sums = (second.select(F.explode(F.arrays_zip("docs", "sums")).alias("s"))
