@@ -29,7 +29,7 @@ from huescope.session import ship_package
 BACKOFF = 0.4
 MIN_COUNT = 2
 FREQUENT = 1 << 18  # a word with at least 1/FREQUENT of all occurrences is frequent; so many exist at most
-BUCKET_BYTES = 16 << 20  # of text whose words share a bucket
+BUCKET_BYTES = 12 << 20  # of text whose words share a bucket
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
     ("words", pa.list_(pa.int64())),  # distinct, with the number of occurrences of each in ``runs``
@@ -211,7 +211,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total, size = sizes.agg(F.sum("n_words"), F.sum(F.col("bytes").cast("long"))).first()
     buckets = max(1, -(-(size or 0) // BUCKET_BYTES))
     words = (keyed.select("text").mapInArrow(_word_counts(buckets), _DDL)
-             .repartition(buckets, "bucket").sortWithinPartitions("bucket")
+             .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
              .mapInArrow(_frequent_words((total or 1) / FREQUENT), _DDL)
              .select(F.explode(F.arrays_zip("words", "sums")).alias("w")).select("w.*").toArrow())
     known = words.column("words").to_numpy().view(np.uint64) >> np.uint64(16)
@@ -220,9 +220,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast((
         np.append(known[order], ~np.uint64(0)), np.append(words.column("sums").to_numpy()[order], 1)))
     pairs = keyed.select("doc", "text").mapInArrow(_pairs(buckets), _DDL)
-    first = (pairs.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    first = (pairs.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
              .mapInArrow(_pair_scores(buckets, total or 1, frequent), _DDL))
-    second = (first.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    second = (first.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
               .mapInArrow(_previous_scores, _DDL))
     sums = (second.select(F.explode(F.arrays_zip("docs", "sums")).alias("s"))
             .groupBy(F.col("s.docs").alias("doc")).agg(F.sum("s.sums").alias("log_score")))
