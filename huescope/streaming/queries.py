@@ -1,8 +1,8 @@
 """Structured Streaming jobs: query ingestion, stream search, relay and reports.
 
 Queries are independent of one another, so the only state kept is the set of
-recently seen ``seq`` numbers used to drop redelivered records (bounded by an
-event-time watermark).  Search runs inside ``foreachBatch`` against an index
+``seq`` numbers seen, which drops redelivered records.  It has no time limit: a
+first delivery counts however late it arrives.  Search runs inside ``foreachBatch`` against an index
 and centers that are loaded and cached once, before the stream starts.  Every
 output is written to a folder of its own micro-batch (``batch_id=N``) with
 overwrite, so a batch replayed after a failure replaces its earlier output
@@ -20,21 +20,13 @@ from huescope.operators import records
 from huescope.operators import search as S
 from huescope.schema import DIM, NPROBE, TOP_N
 
-# How far behind the newest arrival a redelivered record may still be
-# recognised; older redeliveries are dropped as late rather than counted twice.
-REDELIVERY_WINDOW = "7 days"
 
-
-def ingest(stream: DataFrame, dim: int = DIM, window: str = REDELIVERY_WINDOW) -> DataFrame:
+def ingest(stream: DataFrame, dim: int = DIM) -> DataFrame:
     """Drop redelivered records, then admit, acknowledge and validate each line.
 
     Output: ``seq, received_at, value, query_id, accepted, ack, reject_reason, features``.
     """
-    event_time = F.col("received_at").cast("timestamp")
-    deduped = (stream.withColumn("_event", event_time)
-               .withWatermark("_event", window)
-               .dropDuplicatesWithinWatermark(["seq"]))
-    scanned = records.scan_sparse(deduped, dim=dim)
+    scanned = records.scan_sparse(stream.dropDuplicates(["seq"]), dim=dim)
     return scanned.select("seq", "received_at", "value", F.col("id").alias("query_id"),
                           "accepted", "ack", "reject_reason", "features")
 
@@ -93,13 +85,15 @@ class StreamSearch:
                 self._write(result_lists(valid, hits, self.top_n), "records", batch_id)
             finally:
                 hits.unpersist()
+            returned = batch.sparkSession.read.parquet(
+                f"{self.out}/records/batch_id={batch_id}").count()
             counts = batch.agg(
                 F.count_if(F.col("accepted")).alias("received"),
                 F.count_if(F.col("reject_reason").isNull()).alias("valid"))
             counters = counts.select(F.inline(F.array(
                 F.struct(F.lit("received").alias("counter"), F.col("received").alias("n")),
                 F.struct(F.lit("valid").alias("counter"), F.col("valid").alias("n")),
-                F.struct(F.lit("returned").alias("counter"), F.col("valid").alias("n")))))
+                F.struct(F.lit("returned").alias("counter"), F.lit(returned).cast("bigint").alias("n")))))
             self._write(counters, "counters", batch_id)
         finally:
             batch.unpersist()
@@ -180,12 +174,10 @@ def start_relay(stream: DataFrame, out: str, checkpoint: str, available_now: boo
 
 
 def start_id_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                    interval: str = "10 seconds", window: str = REDELIVERY_WINDOW):
+                    interval: str = "10 seconds"):
     """Arrivals per query id (distinct ``seq``), rewritten in full after each batch."""
-    deduped = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
-               .withWatermark("_event", window).dropDuplicatesWithinWatermark(["seq"]))
     fields = R.trimmed_fields(F.col("value"))
-    counts = (deduped.select(F.get(fields, 0).alias("query_id"))
+    counts = (stream.dropDuplicates(["seq"]).select(F.get(fields, 0).alias("query_id"))
               .groupBy("query_id").agg(F.count(F.lit(1)).alias("arrivals")))
 
     def write(batch: DataFrame, batch_id: int) -> None:

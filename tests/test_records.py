@@ -92,3 +92,9 @@ def test_text_round_trip(spark):
     back = records.valid_corpus(line).first()
     assert back["id"] == "x.png"
     assert [(e["bin"], e["weight"]) for e in back["features"]] == [(1, 0.5), (7, 0.25), (4095, 0.25)]
+
+
+def test_record_with_every_bin_parses(spark):
+    line = "wide.png\t" + "".join(f"{b}:0.000244140625," for b in range(4096))
+    row = records.scan_sparse(spark.createDataFrame([(line,)], "value string")).first()
+    assert row["reject_reason"] is None and len(row["features"]) == 4096

@@ -82,3 +82,19 @@ def test_relay_keeps_values(spark, small, out_dir):
     got = streams.stream_relay(spark, small, out=os.path.join(out_dir, "relay"))
     want = spark.read.parquet(f"{small}/query_lines.parquet").select("value")
     assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in want.collect())
+
+
+def test_late_first_delivery_is_kept(spark, out_dir):
+    src = os.path.join(out_dir, "src")
+    os.makedirs(src)
+    # Made up: seq 3 arrives 20 days behind seq 2, and seq 1 is delivered again.
+    days = {0: [(1, 30), (2, 30)], 1: [(3, 10), (1, 30)], 2: [(4, 30), (3, 10)]}
+    for part, rows in days.items():
+        (spark.createDataFrame([(seq, f"2026-03-{day}", f"q{seq}\t5:1.0,") for seq, day in rows],
+                               "seq long, day string, value string")
+         .selectExpr("seq", "cast(day as timestamp_ntz) received_at", "value")
+         .coalesce(1).write.parquet(os.path.join(src, f"part-{part}")))
+        table, ckpt = os.path.join(out_dir, "table"), os.path.join(out_dir, "ckpt")
+        stream = read_stream(spark, src + "/*", QUERY_SCHEMA, max_files_per_trigger=1)
+        Q.start_query_ingest(stream, table, ckpt, available_now=True).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
