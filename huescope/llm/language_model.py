@@ -30,6 +30,7 @@ BACKOFF = 0.4
 MIN_COUNT = 2
 FREQUENT = 1 << 18  # a word with at least 1/FREQUENT of all occurrences is frequent; so many exist at most
 BUCKET_BYTES = 12 << 20  # of text whose words share a bucket
+ROW_WORDS = 2_000_000  # words of a batch dealt out at a time
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
     ("words", pa.list_(pa.int64())),  # distinct, with the number of occurrences of each in ``runs``
@@ -101,6 +102,10 @@ def _frequent_words(least: float):
 
 def _pairs(buckets: int):
     """Every word of a text with the one before it (0 for the first)."""
+    def dealt(parts: list) -> pa.RecordBatch:
+        words, owner, before = (np.concatenate(p) for p in zip(*parts))
+        return _batch(list(_dealt(words, owner, buckets, before)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, parts = batch.column("doc").to_numpy(), []
@@ -110,9 +115,11 @@ def _pairs(buckets: int):
                 before = np.append(np.uint64(0), words[:-1])[:len(words)]
                 before[np.diff(owner, prepend=-1) != 0] = 0
                 parts.append((words, docs[first + owner], before))
+                if sum(len(p[0]) for p in parts) > ROW_WORDS:
+                    yield dealt(parts)
+                    parts = []
             if parts:
-                words, owner, before = (np.concatenate(p) for p in zip(*parts))
-                yield _batch(list(_dealt(words, owner, buckets, before)))
+                yield dealt(parts)
     return run
 
 
