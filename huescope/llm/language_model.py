@@ -2,15 +2,15 @@
 
 A word is scored by how often it follows the word before it,
 count(previous, word) / count(previous); a pair seen less than ``MIN_COUNT``
-times backs off to ``BACKOFF`` * count(word) / count(all words).  The count
-tables cover all documents and are partitioned by a hash of the word.  The
-words of all documents are dealt out the same way, so they meet their counts
-in two steps: pairs by their second word, then the previous words of the pairs
-that count.  The counts of frequent words, of which there is a bounded number,
-are sent to all tasks, so that few words need the second step.  Each partition returns one partial sum per document.
-
-Between the steps the words travel as arrays, one row for each batch of
-documents and bucket, because a row per word would be several times larger.
+times backs off to ``BACKOFF`` * count(word) / count(all words).  The counts of
+words and pairs cover all documents.
+
+Documents are handled in batches.  A batch counts its own words and pairs and
+sends each of them once to the part of the count table that its hash belongs
+to, so a frequent pair costs one entry per batch however often it occurs.  The
+table adds up the counts of all batches and answers each batch with the totals,
+in the order asked.  The batch then scores its documents.  What is sent grows
+with the number of words, and no part of the table grows with the corpus.
 """
 
 from __future__ import annotations
@@ -19,225 +19,166 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huescope.llm import text_arrays as ta
-from huescope.llm.corpus import documents, row_hash, stored
+from huescope.llm.corpus import documents
 from huescope.session import ship_package
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-FREQUENT = 1 << 18  # a word with at least 1/FREQUENT of all occurrences is frequent; so many exist at most
-BUCKET_BYTES = 12 << 20  # of text whose words share a bucket
-ROW_WORDS = 2_000_000  # words of a batch dealt out at a time
+BUCKET_BYTES = 16 << 20  # of text whose words and pairs share a part of the count table
+BATCH_WORDS = 2_000_000  # a batch is complete when it has so many words
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
-    ("words", pa.list_(pa.int64())),  # distinct, with the number of occurrences of each in ``runs``
-    ("runs", pa.list_(pa.int32())),
-    ("previous", pa.binary()),  # the upper six bytes of the hash before each occurrence
-    ("rows", pa.list_(pa.int32())),  # of each occurrence: its document's place in ``docs``
+    ("batch", pa.int64()),
+    ("part", pa.int32()),  # the bucket asked, or -1 for the texts of the batch
+    ("keys", pa.binary()),  # hashes of words and pairs; of the texts: their distinct words
+    ("counts", pa.binary()),  # of the keys; of the texts: their numbers of words
+    ("words", pa.binary()),  # of the texts: the place of each word among the distinct ones
     ("docs", pa.list_(pa.int64())),
-    ("sums", pa.list_(pa.float64())),
 ])
-_DDL = ("bucket int, words array<long>, runs array<int>, previous binary, rows array<int>, "
-        "docs array<long>, sums array<double>")
+_DDL = "bucket int, batch long, part int, keys binary, counts binary, words binary, docs array<long>"
 
 
-def _row(bucket: int, words=None, runs=None, previous=None, rows=None, docs=None, sums=None) -> dict:
-    return dict(zip(_SCHEMA.names, (bucket, words, runs, previous, rows, docs, sums)))
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers byte by byte, the lowest bytes first: the mostly empty upper ones compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _batch(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _bucket_of(words: np.ndarray, buckets: int) -> np.ndarray:
-    return (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+def packed_ascending(values: np.ndarray) -> bytes:
+    return packed(np.diff(values, prepend=np.uint64(0)))
 
 
-def _dealt(words: np.ndarray, docs: np.ndarray, buckets: int, previous: np.ndarray | None = None
-           ) -> Iterator[dict]:
-    """Occurrences of words as one row per bucket, sorted by word."""
-    order = np.argsort(words, kind="stable")
-    words, docs = words[order], docs[order]
-    cuts = np.searchsorted(_bucket_of(words, buckets), np.arange(buckets + 1))
-    for b in np.flatnonzero(np.diff(cuts)):
-        own = slice(cuts[b], cuts[b + 1])
-        distinct, runs = np.unique(words[own], return_counts=True)
-        names, rows = np.unique(docs[own], return_inverse=True)
-        before = None
-        if previous is not None:
-            before = previous[order[own]].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-        yield _row(int(b), distinct.view(np.int64), runs.astype(np.int32), before,
-                   rows.astype(np.int32), names)
+def unpacked_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def _word_counts(buckets: int):
-    """Occurrences of every word in a batch, dealt to buckets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.concatenate([np.zeros(0, np.uint64), *[
-                ta.word_hashes(data, *ta.word_spans(data, offsets)[:2])
-                for _, data, offsets in ta.text_blocks(batch.column("text"))]])
-            distinct, runs = np.unique(words, return_counts=True)
-            cuts = np.searchsorted(_bucket_of(distinct, buckets), np.arange(buckets + 1))
-            yield _batch([_row(b, distinct[cuts[b]:cuts[b + 1]].view(np.int64),
-                               runs[cuts[b]:cuts[b + 1]].astype(np.int32)) for b in range(buckets)])
-    return run
+def _pairs(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the one before it, and whether it has one in its text."""
+    before = np.append(np.uint64(0), words[:-1])[:len(words)]
+    inside = np.ones(len(words) + 1, dtype=bool)
+    inside[np.cumsum(lengths) - lengths] = False
+    return ta.mixed(words * np.uint64(3) + before), inside[:-1]
 
 
-def _frequent_words(least: float):
-    """Words with at least ``least`` occurrences, with their counts in ``sums``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by_bucket(batches):
-            distinct, place = np.unique(np.concatenate([_values(r, "words") for r in rows]),
-                                        return_inverse=True)
-            count = np.bincount(place, np.concatenate([_values(r, "runs") for r in rows]),
-                                len(distinct))
-            kept = count >= least
-            yield _batch([_row(bucket, words=distinct[kept], sums=count[kept])])
-    return run
-
-
-def _pairs(buckets: int):
-    """Every word of a text with the one before it (0 for the first)."""
-    def dealt(parts: list) -> pa.RecordBatch:
-        words, owner, before = (np.concatenate(p) for p in zip(*parts))
-        return _batch(list(_dealt(words, owner, buckets, before)))
+def _questions(buckets: int):
+    """The words and pairs of each batch of texts with their counts, and the texts themselves."""
+    def asked(batch: int, words: np.ndarray, lengths: np.ndarray, docs: list) -> pa.RecordBatch:
+        pairs, inside = _pairs(words, lengths)
+        keys, counts = np.unique(np.concatenate([words, pairs[inside]]), return_counts=True)
+        owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        cuts = np.searchsorted(owner, np.arange(buckets + 1))
+        rows = [(b, batch, b, packed_ascending(keys[cuts[b]:cuts[b + 1]]),
+                 packed(counts[cuts[b]:cuts[b + 1]]), None, None) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+        distinct, place = np.unique(words, return_inverse=True)
+        rows.append((batch % buckets, batch, -1, packed_ascending(distinct), packed(lengths), packed(place), docs))
+        return pa.RecordBatch.from_pylist([dict(zip(_SCHEMA.names, r)) for r in rows], _SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        words, lengths, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
         for batch in batches:
-            docs, parts = batch.column("doc").to_numpy(), []
+            names = batch.column("doc_id").to_pylist()
             for first, data, offsets in ta.text_blocks(batch.column("text")):
                 starts, ends, owner = ta.word_spans(data, offsets)
-                words = ta.word_hashes(data, starts, ends)
-                before = np.append(np.uint64(0), words[:-1])[:len(words)]
-                before[np.diff(owner, prepend=-1) != 0] = 0
-                parts.append((words, docs[first + owner], before))
-                if sum(len(p[0]) for p in parts) > ROW_WORDS:
-                    yield dealt(parts)
-                    parts = []
-            if parts:
-                yield dealt(parts)
+                words.append(ta.word_hashes(data, starts, ends))
+                lengths.append(np.bincount(owner, minlength=len(offsets) - 1))
+                docs += names[first:first + len(offsets) - 1]
+                if sum(map(len, words)) >= BATCH_WORDS:
+                    yield asked(number, np.concatenate(words), np.concatenate(lengths), docs)
+                    number += 1
+                    words, lengths, docs = words[:1], lengths[:1], []
+        if docs:
+            yield asked(number, np.concatenate(words), np.concatenate(lengths), docs)
     return run
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Rows of a bucket, which arrive next to each other; arrays stay Arrow values."""
-    bucket, rows = None, []
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total counts for every question of a bucket; texts pass through."""
+    def totals(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        keys = [unpacked_ascending(r["keys"]) for r in rows]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate([unpacked(r["counts"]) for r in rows]))[place]
+        for row, counts in zip(rows, np.split(total, np.cumsum([len(k) for k in keys])[:-1])):
+            yield pa.RecordBatch.from_pylist([row | {"keys": None, "counts": packed(counts)}], _SCHEMA)
+
+    rows: list[dict] = []
     for batch in batches:
-        for i, b in enumerate(batch.column("bucket").to_pylist()):
-            if b != bucket and rows:
-                yield bucket, rows
+        texts = np.array(batch.column("part").to_pylist()) < 0
+        yield batch.filter(pa.array(texts, pa.bool_()))
+        for row in batch.filter(pa.array(~texts, pa.bool_())).to_pylist():
+            if rows and rows[0]["bucket"] != row["bucket"]:
+                yield from totals(rows)
                 rows = []
-            bucket = b
-            rows.append({name: batch.column(name)[i] for name in _SCHEMA.names[1:]})
+            rows.append(row)
     if rows:
-        yield bucket, rows
-
+        yield from totals(rows)
+
+
+def _scores(total: int):
+    """Scores the texts of each batch; its rows arrive together, the texts first."""
+    def scored(texts: dict, answers: list[bytes]) -> pa.RecordBatch:
+        lengths = unpacked(texts["counts"]).astype(np.int64)
+        words = unpacked_ascending(texts["keys"])[unpacked(texts["words"]).astype(np.int64)]
+        score = np.zeros(len(words))
+        if len(words):
+            pairs, inside = _pairs(words, lengths)
+            keys = np.unique(np.concatenate([words, pairs[inside]]))
+            counts = np.concatenate([unpacked(a) for a in answers]).astype(float)
+            single = counts[np.searchsorted(keys, words)]
+            score = np.log(BACKOFF * single / total)
+            after = np.flatnonzero(inside)
+            both = counts[np.searchsorted(keys, pairs[after])]
+            after, both = after[both >= MIN_COUNT], both[both >= MIN_COUNT]
+            score[after] = np.log(both / single[after - 1])
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(texts["docs"], pa.int64()), pa.array(lengths),
+             pa.array(np.bincount(owner, score, len(lengths)))], ["doc_id", "n_words", "log_score"])
 
-def _values(row: dict, name: str) -> np.ndarray:
-    return row[name].values.to_numpy()
-
-
-def _occurrences(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Word and document of every occurrence in the rows."""
-    words = [np.repeat(_values(r, "words").view(np.uint64), _values(r, "runs")) for r in rows]
-    docs = [_values(r, "docs")[_values(r, "rows")] for r in rows]
-    return np.concatenate(words), np.concatenate(docs)
-
-
-def _summed(bucket: int, docs: np.ndarray, values: np.ndarray) -> dict:
-    names, place = np.unique(docs, return_inverse=True)
-    return _row(bucket, docs=names, sums=np.bincount(place, values, len(names)))
-
-
-def _pair_scores(buckets: int, total: int, frequent):
-    """Scores of pairs; those whose first word is not frequent still lack its count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_count = frequent.value
-        for bucket, rows in _by_bucket(batches):
-            words, docs = _occurrences(rows)
-            upper = np.frombuffer(b"".join(r["previous"].as_py() for r in rows), np.uint8)
-            before = np.zeros((len(words), 8), dtype=np.uint8)
-            before[:, 2:] = upper.reshape(-1, 6)
-            before = before.view(np.uint64).ravel()
-            del upper, rows
-            distinct, place, count = np.unique(words, return_inverse=True, return_counts=True)
-            score = np.log(BACKOFF * count[place] / total)
-            _, place, pairs = np.unique(ta.mixed(words * np.uint64(3) + before), return_inverse=True,
-                                        return_counts=True)
-            seen = (pairs[place] >= MIN_COUNT) & (before != 0)
-            score[seen] = np.log(pairs[place[seen]])
-            at = np.minimum(np.searchsorted(known, before >> np.uint64(16)), len(known) - 1)
-            found = seen & (known[at] == before >> np.uint64(16))
-            score[found] -= np.log(known_count[at[found]])
-            seen &= ~found
-            yield _batch([_summed(bucket, docs, score),
-                          _row(bucket, distinct.view(np.int64), count.astype(np.int32))])
-            for row in _dealt(before[seen], docs[seen], buckets):
-                yield _batch([row])
+        texts, answers = None, []
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["part"] >= 0:
+                    answers.append(row["counts"])
+                    continue
+                if texts:
+                    yield scored(texts, answers)
+                texts, answers = row, []
+        if texts:
+            yield scored(texts, answers)
     return run
 
 
-def _previous_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subtracts the logarithm of the count of the pairs' first words."""
-    for bucket, rows in _by_bucket(batches):
-        sums = [r for r in rows if r["sums"].is_valid]
-        asked = [r for r in rows if r["rows"].is_valid]
-        table = [r for r in rows if not r["rows"].is_valid and not r["sums"].is_valid]
-        names = [_values(r, "docs") for r in sums]
-        parts = [_values(r, "sums") for r in sums]
-        if asked:
-            # Only the upper six bytes of a previous word are known.
-            known = np.concatenate([_values(r, "words").view(np.uint64) for r in table])
-            count = np.concatenate([_values(r, "runs") for r in table])
-            order = np.argsort(known)
-            known, count = known[order] >> np.uint64(16), count[order]
-            words, docs = _occurrences(asked)
-            at = np.searchsorted(known, words >> np.uint64(16))
-            names.append(docs)
-            parts.append(-np.log(count[at]))
-        yield _batch([_summed(bucket, np.concatenate(names), np.concatenate(parts))])
-
-
 def score_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` for every document.
 
     Words are runs without white space.  A text without words, or null, has
     score 0 and no mean.  Repeated rows count as often as they occur and get
-    the same score.
+    the same score.  ``docs`` should come from a stored table, whose rows keep
+    their order when a lost task is run again.
     """
     ship_package(docs.sparkSession)
-    keyed = docs.select("doc_id", row_hash("doc_id", "text").alias("doc"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-    sizes = stored(keyed.select("doc_id", "doc", F.octet_length("text").alias("bytes"), F.size(F.filter(
-        F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long").alias("n_words")),
-        "text-sizes")
-    total, size = sizes.agg(F.sum("n_words"), F.sum(F.col("bytes").cast("long"))).first()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    total, size = texts.agg(
+        F.sum(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")),
+        F.sum(F.octet_length("text").cast("long"))).first()
     buckets = max(1, -(-(size or 0) // BUCKET_BYTES))
-    words = (keyed.select("text").mapInArrow(_word_counts(buckets), _DDL)
-             .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
-             .mapInArrow(_frequent_words((total or 1) / FREQUENT), _DDL)
-             .select(F.explode(F.arrays_zip("words", "sums")).alias("w")).select("w.*").toArrow())
-    known = words.column("words").to_numpy().view(np.uint64) >> np.uint64(16)
-    order = np.argsort(known)
-    # One entry more than there are words keeps look-ups within the table.
-    frequent = docs.sparkSession.sparkContext.broadcast((
-        np.append(known[order], ~np.uint64(0)), np.append(words.column("sums").to_numpy()[order], 1)))
-    pairs = keyed.select("doc", "text").mapInArrow(_pairs(buckets), _DDL)
-    first = (pairs.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
-             .mapInArrow(_pair_scores(buckets, total or 1, frequent), _DDL))
-    second = (first.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
-              .mapInArrow(_previous_scores, _DDL))
-    sums = (second.select(F.explode(F.arrays_zip("docs", "sums")).alias("s"))
-            .groupBy(F.col("s.docs").alias("doc")).agg(F.sum("s.sums").alias("log_score")))
-    copies = sizes.groupBy("doc").agg(F.count("*").alias("copies"))
-    return (sizes.join(sums.join(copies, "doc"), "doc", "left")
-            .withColumn("log_score", F.coalesce(F.col("log_score") / F.col("copies"), F.lit(0.0)))
-            .select("doc_id", "n_words", "log_score",
-                    F.try_divide("log_score", "n_words").alias("mean_log_score")))
+    answers = (texts.mapInArrow(_questions(buckets), _DDL)
+               .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+               .mapInArrow(_answers, _DDL))
+    return (answers.repartition("batch").sortWithinPartitions("batch", "part")
+            .mapInArrow(_scores(total or 1), "doc_id long, n_words long, log_score double")
+            .withColumn("mean_log_score", F.try_divide("log_score", "n_words")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
