@@ -29,8 +29,8 @@ from huescope.session import ship_package
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-BUCKET_BYTES = 16 << 20  # of text whose words and pairs share a part of the count table
-BATCH_WORDS = 2_000_000  # a batch is complete when it has so many words
+BUCKET_BYTES = 12 << 20  # of text whose words and pairs share a part of the count table
+BATCH_WORDS = 1_500_000  # a batch is complete when it has so many words
 _SCHEMA = pa.schema([
     ("bucket", pa.int32()),
     ("batch", pa.int64()),
@@ -44,12 +44,19 @@ _DDL = "bucket int, batch long, part int, keys binary, counts binary, words bina
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Non-negative integers byte by byte, the lowest bytes first: the mostly empty upper ones compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Non-negative integers in as few bytes as the largest needs, after that number of bytes.
+
+    All lowest bytes stand first, then the next: the upper ones hardly differ and compress well.
+    """
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    columns = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((columns.shape[1], 8), dtype=np.uint8)
+    values[:, :data[0]] = columns.T
+    return values.view("<u8").ravel()
 
 
 def packed_ascending(values: np.ndarray) -> bytes:
@@ -78,7 +85,8 @@ def _questions(buckets: int):
         rows = [(b, batch, b, packed_ascending(keys[cuts[b]:cuts[b + 1]]),
                  packed(counts[cuts[b]:cuts[b + 1]]), None, None) for b in np.flatnonzero(np.diff(cuts)).tolist()]
         distinct, place = np.unique(words, return_inverse=True)
-        rows.append((batch % buckets, batch, -1, packed_ascending(distinct), packed(lengths), packed(place), docs))
+        spread = ((batch >> 32) + batch % (1 << 32)) % buckets
+        rows.append((spread, batch, -1, packed_ascending(distinct), packed(lengths), packed(place), docs))
         return pa.RecordBatch.from_pylist([dict(zip(_SCHEMA.names, r)) for r in rows], _SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
