@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_held = threading.local()
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a small input over the cluster's cores before heavy per-row work.
@@ -39,8 +45,26 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for intermediate results that several branches of one plan read;
     without the eager pass those branches would each compute it concurrently.
     Lost blocks are recomputed from lineage, so executor loss is survivable.
+    Within ``releasing`` the data is dropped at the end of the block.
     """
     from pyspark import StorageLevel
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    getattr(_held, "frames", []).append(df)
     df.count()
     return df
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Unpersist at its end what ``materialize`` persisted in the block.
+
+    For work that is finished within the block, such as a micro-batch whose
+    results are written.
+    """
+    outer, _held.frames = getattr(_held, "frames", []), []
+    try:
+        yield
+    finally:
+        for df in _held.frames:
+            df.unpersist()
+        _held.frames = outer

@@ -1,9 +1,9 @@
 """Storing the labelled index and the model centers.
 
 The index is Parquet partitioned by ``cluster``, so a search that probes a
-few clusters reads only their folders.  Writes are spread over several files
-per cluster (by a hash of the row) so a large cluster is not written by a
-single task.
+few clusters reads only their folders.  Rows are rebalanced by cluster before a
+write: small clusters share tasks, and adaptive execution splits a large one
+over as many tasks as its size asks for.
 """
 
 from __future__ import annotations
@@ -11,23 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Files per cluster folder when saving; bounds the work of one writing task.
-WRITERS_PER_CLUSTER = 8
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def save_index(index: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``index`` partitioned by cluster; by default refuse an existing path."""
-    spread = F.pmod(F.xxhash64(*[c for c in index.columns if c != "cluster"]),
-                    F.lit(WRITERS_PER_CLUSTER))
-    (index.repartition(F.col("cluster"), spread)
+    """Write ``index`` partitioned by cluster; by default refuse an existing path.
+
+    With mode ``overwrite`` only the clusters that have rows in ``index`` are replaced.
+    """
+    (index.hint("rebalance", F.col("cluster"))
      .write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("cluster").parquet(path))
 
 
 def load_index(spark: SparkSession, path: str, columns=("id", "features")) -> DataFrame:
-    """Read a saved index; ``cluster`` comes back from the folder names as an int."""
-    return (spark.read.option("basePath", path).parquet(path)
+    """Read a saved index; ``cluster`` comes back from the folder names as an int.
+
+    Rows without an id only hold the place of an emptied cluster and are skipped.
+    """
+    return (spark.read.option("basePath", path).parquet(path).where("id IS NOT NULL")
             .select(*columns, F.col("cluster").cast("int").alias("cluster")))
 
 
@@ -48,6 +51,8 @@ def upsert_by_path(spark: SparkSession, rows: DataFrame, path: str) -> None:
     adds no copies.  Only the cluster folders that change are rewritten.
     """
     from huescope.session import path_exists, shared_dir
+    shared_dir(spark)
+    rows = rows.checkpoint()  # read several times below, and images are slow to decode
     if not path_exists(spark, path):
         save_index(rows, path)
         return
@@ -58,12 +63,7 @@ def upsert_by_path(spark: SparkSession, rows: DataFrame, path: str) -> None:
     kept = (existing.join(rows.select("path"), "path", "left_anti")
             .join(touched, "cluster", "left_semi"))
     merged = kept.unionByName(rows.select("path", "id", "features", "cluster"))
-    shared_dir(spark)
+    # A cluster that loses its last image is overwritten too, by a row without values.
+    merged = touched.join(merged, "cluster", "left").select("path", "id", "features", "cluster")
     # Materialise before overwriting folders that the merge itself reads.
-    merged = merged.checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        save_index(merged, path, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    save_index(merged.checkpoint(), path, mode="overwrite")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huescope.functions import records as R
+from huescope.functions.partitioning import releasing
 from huescope.operators import records
 from huescope.operators import search as S
 from huescope.schema import DIM, NPROBE, TOP_N
@@ -68,6 +69,10 @@ class StreamSearch:
         df.write.mode("overwrite").format(fmt).save(f"{self.out}/{table}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing():
+            self._answer(batch, batch_id)
+
+    def _answer(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():

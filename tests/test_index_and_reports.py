@@ -75,3 +75,18 @@ def test_corpus_reports(spark, small):
     assert dedupe.agg(F.sum("copies")).first()[0] == counts["valid"]
     names = records.namesake_report(spark, small).collect()
     assert all(r["n_rows"] >= 2 and 1 <= r["n_distinct"] <= r["n_rows"] for r in names)
+
+
+def test_moved_image_leaves_its_emptied_cluster(spark, out_dir):
+    path = os.path.join(out_dir, "moved")
+    schema = f"path string, id string, features {FEAT}, cluster int"
+
+    def upsert(*places):
+        rows = [(p, p[1:], [(0, 1.0)], c) for p, c in places]
+        store.upsert_by_path(spark, spark.createDataFrame(rows, schema), path)
+        found = store.load_index(spark, path, ("path", "id", "features")).select("path", "cluster")
+        return sorted(map(tuple, found.collect()))
+
+    assert upsert(("/a", 1), ("/b", 2)) == [("/a", 1), ("/b", 2)]
+    assert upsert(("/a", 2)) == [("/a", 2), ("/b", 2)]
+    assert upsert(("/c", 1)) == [("/a", 2), ("/b", 2), ("/c", 1)]

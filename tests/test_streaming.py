@@ -98,3 +98,16 @@ def test_late_first_delivery_is_kept(spark, out_dir):
         stream = read_stream(spark, src + "/*", QUERY_SCHEMA, max_files_per_trigger=1)
         Q.start_query_ingest(stream, table, ckpt, available_now=True).awaitTermination()
     assert sorted(r["seq"] for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
+
+
+def test_micro_batches_release_what_they_cache(spark, small, out_dir):
+    centers = inputs.centers(spark, small)
+    index = S.prepare_index(inputs.corpus(spark, small), centers)
+    answer = Q.StreamSearch(index, centers, os.path.join(out_dir, "out"))
+    lines = Q.ingest(spark.read.parquet(f"{small}/query_lines.parquet").where("seq < 100"))
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = cached().size()
+    for batch_id in range(3):
+        answer(lines, batch_id)
+    assert cached().size() == before > 0
+    index.unpersist()
