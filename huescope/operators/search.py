@@ -40,6 +40,9 @@ from huescope.session import ship_package
 # rows as possible (a probe is repeated once per corpus slice, a corpus row
 # once per query slice).
 PAIRS_PER_BUCKET = 1 << 23
+# Rows of either side in one scoring call, which bounds its memory when a
+# large cluster is probed by few queries.
+ROWS_PER_BUCKET = 1 << 17
 
 
 def vector_key(features: str = "features") -> list:
@@ -90,11 +93,12 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     # nq * B / sq + nh * sq rows, least at sq = sqrt(B * nq / nh), within 1..B.
     sq = F.least(F.col("_b"), F.col("nq"), F.greatest(F.lit(1), F.ceil(F.sqrt(
         F.col("_b") * F.col("nq") / F.col("nh")))))
+    sq = F.greatest(sq, F.ceil(F.col("nq") / ROWS_PER_BUCKET))
     stats = (p_stats.join(h_stats, "cluster")
              .withColumn("_b", buckets)
              .withColumn("sq", sq.cast("int"))
              .withColumn("sh", F.least(F.col("nh"), F.greatest(
-                 F.lit(1), F.ceil(F.col("_b") / F.col("sq")))).cast("int"))
+                 F.ceil(F.col("nh") / ROWS_PER_BUCKET), F.ceil(F.col("_b") / F.col("sq")))).cast("int"))
              .select("cluster", "sq", "sh"))
     # stats has at most one row per center, so broadcasting it is bounded by k.
     left = (probes.join(F.broadcast(stats), "cluster")

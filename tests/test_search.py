@@ -153,6 +153,18 @@ def test_split_buckets_give_the_same_answer(spark, monkeypatch):
         assert [(d, i) for _, d, i in sorted(got.get(qi, []))] == hits
 
 
+def test_one_query_against_a_large_cluster_is_split_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_BUCKET", 10)
+    corpus = [(f"h{i:03}", [(0, (i + 1) / 128), (1, 1 - (i + 1) / 128)]) for i in range(100)]
+    hdf = spark.createDataFrame(corpus, f"id string, features {FEAT}")
+    index = S.prepare_index(hdf.selectExpr("*", "0 AS cluster"))
+    probe = spark.createDataFrame([([(0, 1.0)],)], f"features {FEAT}").select(
+        "features", *S.vector_key()).selectExpr("*", "0 AS cluster")
+    best = S.score_probes(probe, index, top_n=1, dim=4).collect()  # one row per bucket
+    assert 5 < len(best) <= 10
+    assert min((r["distance"], r["id"]) for r in best) == (0.21875, "h099")
+
+
 def test_routing_in_slices_matches_one_broadcast(spark):
     rng = np.random.default_rng(17)
     dim = 32
