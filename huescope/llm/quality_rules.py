@@ -1,9 +1,9 @@
 """Quality rules with risk-controlled cutoffs.
 
 Each rule rejects documents in which some share is too high, such as marks
-among characters.  The cutoffs come from labelled documents: one is admissible
-if an exact binomial test shows that it rejects few good documents of a
-language, and the strictest admissible one is used.
+among characters.  The cutoffs come from labelled documents: a set of them, one
+for each rule, is admissible if an exact binomial test shows that together they
+reject few good documents of a language, and the strictest admissible set is used.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from huescope.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 RULES = ["mark_share", "dup_line_share", "repeat_share"]
-STEPS = 50  # cutoffs tried for each rule: 1/50, 2/50, ...
+STEPS = 50  # sets of cutoffs tried: 1/50, 2/50, ... times the pace of each rule
+# The cutoffs of all rules fall together, in the proportion of limits common for
+# web text: 0.1 for symbols, 0.3 for repeated lines, 0.2 for repeated sequences.
+PACE = {"mark_share": 1, "dup_line_share": 3, "repeat_share": 2}
 FALSE_REJECTIONS = 0.02  # of a language's good documents, by all rules together
 ERROR = 0.05  # chance that any of the guarantees fails
 SPACE = r"[\x20\x09-\x0D]+"
@@ -79,26 +82,25 @@ def cutoffs(good: DataFrame, false_rejections: float = FALSE_REJECTIONS,
             error: float = ERROR) -> DataFrame:
     """``stratum`` and the cutoff of every rule, from documents known to be good.
 
-    ``good`` has ``stratum`` and the shares.  For a cutoff that rejects k of n
-    good documents the chance of at most k rejections at the tolerated rate is
-    summed exactly; it must be below ``error`` divided by the number of rules
-    and strata.  Within a rule the cutoffs are tested from the loosest on, up
-    to the first failure, which needs no further correction.  The tolerated
-    rate is split evenly between the rules.  A stratum with too few labels gets no cutoff (null),
-    so its documents pass.
+    ``good`` has ``stratum`` and the shares.  The sets of cutoffs form one path,
+    fixed before any label is seen, on which all rules get stricter together.
+    For a set that rejects k of n good documents, by whichever rule, the chance
+    of at most k rejections at the tolerated rate is summed exactly; it must be
+    at most ``error`` divided by the number of strata.  The path is tested from
+    the loosest set on, up to the first failure, which needs no further
+    correction.  A stratum with too few labels gets no cutoffs, so its documents
+    pass; with four strata and the default rates 217 good documents are enough.
     """
-    rate = false_rejections / len(RULES)
-    levels = [F.struct(F.lit(rule).alias("rule"), F.least(
-        F.ceil(F.col(rule) * STEPS) - 1, F.lit(STEPS)).cast("int").alias("level")) for rule in RULES]
-    # A document of level v is rejected by the cutoffs 1/STEPS to v/STEPS; one
-    # more row per cutoff makes every cutoff appear.
-    counts = (good.select("stratum", F.explode(F.array(*levels)).alias("at"))
-              .groupBy("stratum", "at.rule", "at.level").agg(F.count("*").alias("n")))
-    ladder = counts.select("stratum", "rule").distinct().select(
-        "stratum", "rule", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("level"),
-        F.lit(0).alias("n"))
-    group = Window.partitionBy("stratum", "rule")
-    tested = (counts.unionByName(ladder).groupBy("stratum", "rule", "level").agg(F.sum("n").alias("n"))
+    rate = false_rejections
+    # A document of level v is rejected by the sets 1 to v; one more row per set
+    # makes every set appear.
+    level = F.greatest(*[F.ceil(F.col(rule) * STEPS / PACE[rule]) - 1 for rule in RULES])
+    counts = (good.select("stratum", F.least(level, F.lit(STEPS)).cast("int").alias("level"))
+              .groupBy("stratum", "level").agg(F.count("*").alias("n")))
+    ladder = counts.select("stratum").distinct().select(
+        "stratum", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("level"), F.lit(0).alias("n"))
+    group = Window.partitionBy("stratum")
+    tested = (counts.unionByName(ladder).groupBy("stratum", "level").agg(F.sum("n").alias("n"))
               .withColumn("total", F.sum("n").over(group))
               .withColumn("rejected", F.sum("n").over(group.orderBy(F.desc("level"))))
               .filter("level >= 1"))
@@ -113,8 +115,10 @@ def cutoffs(good: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                 'p', s.p + exp(s.term)),
             s -> s.p))""")
     return (tested.crossJoin(F.broadcast(strata))
-            .filter(tail <= F.lit(error) / (F.col("strata") * len(RULES)))
-            .groupBy("stratum").pivot("rule", RULES).agg(F.min("level") / STEPS))
+            .filter(tail <= F.lit(error) / F.col("strata"))
+            .groupBy("stratum").agg(F.min("level").alias("level"))
+            .select("stratum", *[F.least(F.col("level") * PACE[rule] / STEPS, F.lit(1.0)).alias(rule)
+                                 for rule in RULES]))
 
 
 def stratum() -> Column:
