@@ -77,13 +77,15 @@ def probes_for(vectors: DataFrame, centers: DataFrame, nprobe: int) -> DataFrame
 
 
 def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: int = DIM,
-                 with_rank: bool = False) -> DataFrame:
+                 with_rank: bool = False, score_dims: int | None = None) -> DataFrame:
     """Score every probe against its cluster's members; best ``top_n`` per probe.
 
     ``probes``: ``k1, k2, features, cluster`` (and ``probe_rank``).
     ``index``: ``id, features, cluster, copies``.  Returns ``cluster, k1, k2,
     id, distance`` (plus ``probe_rank`` with ``with_rank``) -- per bucket
-    partial top lists; callers rank across buckets.
+    partial top lists; callers rank across buckets.  With ``score_dims`` only
+    the bins below it count towards the distance; a corpus row without any
+    stays a candidate, at distance 1.
     """
     probes = materialize(probes)
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
@@ -100,22 +102,25 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
              .withColumn("sh", F.least(F.col("nh"), F.greatest(
                  F.ceil(F.col("nh") / ROWS_PER_BUCKET), F.ceil(F.col("_b") / F.col("sq")))).cast("int"))
              .select("cluster", "sq", "sh"))
+    scored = F.col("features")
+    if score_dims is not None:
+        scored = F.filter(scored, lambda e: e["bin"] < score_dims)
     # stats has at most one row per center, so broadcasting it is bounded by k.
     left = (probes.join(F.broadcast(stats), "cluster")
             .select("cluster",
                     F.pmod(F.col("k1"), F.col("sq")).cast("int").alias("qs"),
                     F.explode(F.sequence(F.lit(0), F.col("sh") - 1)).alias("hs"),
                     "k1", "k2",
-                    F.transform("features", lambda e: e["bin"]).alias("qbins"),
-                    F.transform("features", lambda e: e["weight"]).alias("qw"),
+                    F.transform(scored, lambda e: e["bin"]).alias("qbins"),
+                    F.transform(scored, lambda e: e["weight"]).alias("qw"),
                     *(["probe_rank"] if with_rank else [])))
     right = (index.join(F.broadcast(stats), "cluster")
              .select("cluster",
                      F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qs"),
                      F.pmod(F.xxhash64("id", "features"), F.col("sh")).cast("int").alias("hs"),
                      "id",
-                     F.transform("features", lambda e: e["bin"]).alias("hbins"),
-                     F.transform("features", lambda e: e["weight"]).alias("hw"),
+                     F.transform(scored, lambda e: e["bin"]).alias("hbins"),
+                     F.transform(scored, lambda e: e["weight"]).alias("hw"),
                      "copies"))
     ship_package(probes.sparkSession)
     kernel = partial(_bucket, dim=dim, top_n=top_n)
@@ -141,10 +146,12 @@ def rank_top(scored: DataFrame, keys: list[str], top_n: int) -> DataFrame:
 
 
 def search_vectors(vectors: DataFrame, index: DataFrame, centers: DataFrame | None,
-                   nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM) -> DataFrame:
+                   nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM,
+                   score_dims: int | None = None) -> DataFrame:
     """Rank for distinct query vectors ``k1, k2, features``: ``k1, k2, rank, id, distance``.
 
     ``centers`` None means exhaustive search: every corpus row is a candidate.
+    Routing always looks at all bins, scoring at those below ``score_dims`` if given.
     """
     if top_n < 1:
         raise ValueError("top_n must be at least 1")
@@ -153,22 +160,24 @@ def search_vectors(vectors: DataFrame, index: DataFrame, centers: DataFrame | No
         index = index.withColumn("cluster", F.lit(0))
     else:
         probes = probes_for(vectors, centers, nprobe)
-    scored = score_probes(probes, index, top_n, dim)
+    scored = score_probes(probes, index, top_n, dim, score_dims=score_dims)
     return rank_top(scored, ["k1", "k2"], top_n).select("k1", "k2", "rank", "id", "distance")
 
 
 def search(queries: DataFrame, index: DataFrame, centers: DataFrame | None,
            nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM,
-           query_cols: tuple[str, ...] = ("seq", "query_id")) -> DataFrame:
+           query_cols: tuple[str, ...] = ("seq", "query_id"),
+           score_dims: int | None = None) -> DataFrame:
     """Top ``top_n`` corpus rows for every query row: ``*query_cols, rank, id, distance``.
 
     ``queries`` carries ``query_cols`` and ``features``; ``index`` is the
     output of ``prepare_index``.  Each query row is answered on its own, even
-    when several rows share an id or a histogram.
+    when several rows share an id or a histogram.  ``score_dims`` limits the
+    distance, not the routing, to the first bins.
     """
     keyed = materialize(queries.select(*query_cols, "features", *vector_key()))
     vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
-    ranked = search_vectors(vectors, index, centers, nprobe, top_n, dim)
+    ranked = search_vectors(vectors, index, centers, nprobe, top_n, dim, score_dims)
     return (keyed.select(*query_cols, "k1", "k2").join(ranked, ["k1", "k2"])
             .select(*query_cols, "rank", "id", "distance"))
 

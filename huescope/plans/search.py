@@ -16,11 +16,15 @@ RECALL_NPROBES = (1, 2, 3, 5, 10, 20, 75)
 
 
 def search_batch(spark: SparkSession, folder: str, nprobe: int = NPROBE,
-                 top_n: int = TOP_N) -> DataFrame:
-    """The ``top_n`` nearest corpus images of every valid query among its ``nprobe`` clusters."""
+                 top_n: int = TOP_N, score_dims: int | None = None) -> DataFrame:
+    """The ``top_n`` nearest corpus images of every valid query among its ``nprobe`` clusters.
+
+    ``score_dims`` limits the distance to the first bins; routing uses all of them.
+    """
     centers = inputs.centers(spark, folder)
     index = S.prepare_index(inputs.corpus(spark, folder), centers)
-    return S.search(inputs.queries(spark, folder), index, centers, nprobe, top_n)
+    return S.search(inputs.queries(spark, folder), index, centers, nprobe, top_n,
+                    score_dims=score_dims)
 
 
 def search_exhaustive(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:

@@ -27,7 +27,7 @@ def _random_hists(rng, n, dim, lo=1, hi=12, prefix="h"):
     return out
 
 
-def _brute(queries, corpus, centers, nprobe, top_n, dim):
+def _brute(queries, corpus, centers, nprobe, top_n, dim, score_dims=None):
     cmat = np.array([c for _, c in centers])
     cids = [c for c, _ in centers]
 
@@ -49,7 +49,7 @@ def _brute(queries, corpus, centers, nprobe, top_n, dim):
         scored = []
         for (hid, hf), cl in zip(corpus, label):
             if cl in probes:
-                s = math.fsum(min(qd[b], w) for b, w in hf)
+                s = math.fsum(min(qd[b], w) for b, w in hf if score_dims is None or b < score_dims)
                 scored.append((_round(1 - s), hid))
         out[qi] = sorted(scored)[:top_n]
     return out
@@ -78,6 +78,26 @@ def test_search_matches_brute_force(spark, nprobe):
         assert [(d, i) for _, d, i in sorted(got.get(qi, []))] == hits
 
 
+@pytest.mark.parametrize("score_dims", [6, 30])
+def test_scoring_the_first_bins_routes_on_all(spark, score_dims):
+    rng = np.random.default_rng(23)
+    dim = 64
+    corpus = _random_hists(rng, 90, dim)  # many have no bin below 6
+    queries = _random_hists(rng, 15, dim, prefix="q")
+    centers = [(c, [float(x) for x in rng.random(dim) / dim * 2]) for c in range(5)]
+    cdf = spark.createDataFrame(centers, "cluster int, center array<double>")
+    hdf = spark.createDataFrame(corpus, f"id string, features {FEAT}")
+    qdf = spark.createDataFrame([(i, q, f) for i, (q, f) in enumerate(queries)],
+                                f"seq bigint, query_id string, features {FEAT}")
+    got = {}
+    for r in S.search(qdf, S.prepare_index(hdf, cdf), cdf, 2, 7, dim, score_dims=score_dims).collect():
+        got.setdefault(r["seq"], []).append((r["rank"], r["distance"], r["id"]))
+    want = _brute(queries, corpus, centers, 2, 7, dim, score_dims)
+    assert want != _brute(queries, corpus, centers, 2, 7, dim)
+    for qi, hits in want.items():
+        assert [(d, i) for _, d, i in sorted(got.get(qi, []))] == hits
+
+
 def test_exhaustive_equals_all_probes(spark):
     rng = np.random.default_rng(3)
     dim = 32
