@@ -148,11 +148,16 @@ def training_texts(docs: DataFrame) -> DataFrame:
     """``lang, nth, text`` of up to ``TRAINING_ROWS`` labelled documents of every language.
 
     They are chosen by a hash of their id among those outside the held-out
-    quarter that have a letter.
+    quarter that have a letter.  A large language is thinned by the same hash
+    first, to about four times as many, so that no task sorts all its documents.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    order = Window.partitionBy("lang").orderBy(drawn, "doc_id")
     known = docs.filter(F.col("lang").isNotNull() & has_letter() & ~held_out())
-    chosen = stored(known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    chosen = stored(known.select("doc_id", "lang").join(sizes, "lang")
+                    .filter(drawn / 2.0 ** 40 <= 4 * TRAINING_ROWS / F.col("size"))
+                    .select("doc_id", "lang", F.row_number().over(order).alias("nth"))
                     .filter(F.col("nth") <= TRAINING_ROWS), "language-sample")
     return stored(known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
                   .select("lang", "nth", "text"), "language-texts")
