@@ -58,18 +58,19 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     """Best ``top_n`` corpus rows per query row of one bucket.
 
     ``left``: ``k1, k2`` (query key), ``qbins``, ``qw`` (sparse query).
-    ``right``: ``id``, ``hbins``, ``hw`` (sparse corpus row), ``copies``.
+    ``right``: ``id``, ``path`` (null for a text record), ``hbins``, ``hw`` (sparse
+    corpus row), ``copies``.
     Distance is ``1 - sum_i min(q_i, h_i)`` rounded half up to ``digits``
     decimals, the sum being the exactly rounded sum of the minima, so no
     summation order can move a distance across a rounding boundary.  Ranking
-    is by distance, then id by code point; a row repeated ``copies`` times may
+    is by distance, then id and path by code point; a row repeated ``copies`` times may
     fill that many ranks.  Candidates are screened with a fast vectorised
     distance and a safety margin of two rounding units, then the survivors are
-    scored exactly.  Returns ``k1, k2, id, distance``, plus ``probe_rank``
+    scored exactly.  Returns ``k1, k2, id, path, distance``, plus ``probe_rank``
     when the query rows carry one.
     """
     fields = [("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.string()),
-              ("distance", pa.float64())]
+              ("path", pa.string()), ("distance", pa.float64())]
     tagged = "probe_rank" in left.column_names
     if tagged:
         fields.append(("probe_rank", pa.int32()))
@@ -86,8 +87,9 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     used = np.unique(h_bins)
     h_pos = np.searchsorted(used, h_bins)
     width = max(1, len(used))
-    ids = right.column("id").to_pylist()
-    order = sorted(range(nh), key=ids.__getitem__)
+    ids, paths = right.column("id").to_pylist(), right.column("path").to_pylist()
+    names = [(name, path is not None, path) for name, path in zip(ids, paths)]
+    order = sorted(range(nh), key=names.__getitem__)
     id_rank = np.empty(nh, dtype=np.int64)
     id_rank[order] = np.arange(nh)
     reps = np.minimum(np.asarray(right.column("copies").to_numpy(), dtype=np.int64), top_n)
@@ -104,7 +106,7 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     tags = left.column("probe_rank").to_numpy() if tagged else None
     out_tag = []
 
-    out_k1, out_k2, out_id, out_d = [], [], [], []
+    out_k1, out_k2, out_row, out_d = [], [], [], []
     step = max(1, min(nq, _BLOCK // max(1, len(h_bins), width, n_cand)))
     for a in range(0, nq, step):
         b = min(nq, a + step)
@@ -143,12 +145,13 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
             out_tag.append(tags[a:b][r_idx[pick]])
         out_k1.append(k1[a:b][r_idx[pick]])
         out_k2.append(k2[a:b][r_idx[pick]])
-        out_id.extend(ids[i] for i in cand[s_idx[pick]].tolist())
+        out_row.extend(cand[s_idx[pick]].tolist())
         out_d.append(exact[pick])
     columns = {
         "k1": pa.array(np.concatenate(out_k1), pa.int64()),
         "k2": pa.array(np.concatenate(out_k2), pa.int64()),
-        "id": pa.array(out_id, pa.string()),
+        "id": pa.array([ids[i] for i in out_row], pa.string()),
+        "path": pa.array([paths[i] for i in out_row], pa.string()),
         "distance": pa.array(np.concatenate(out_d), pa.float64()),
     }
     if tagged:

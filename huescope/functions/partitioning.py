@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huescope.session import run_dir
+
 _held = threading.local()
 
 
@@ -54,6 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back.
+
+    The result needs nothing that was cached for it, so that can be released.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def releasing() -> Iterator[None]:
     """Unpersist at its end what ``materialize`` persisted in the block.

@@ -174,20 +174,22 @@ def assign(df: DataFrame, centers: DataFrame, features: str = "features",
 def cluster_cost(labelled: DataFrame, centers: DataFrame) -> DataFrame:
     """Sum of unrounded squared distances of rows to their assigned center.
 
-    ``labelled`` carries ``features`` and ``cluster``; the join to the centers
-    is a broadcast (the centers were already size-checked by ``assign``).
+    ``labelled`` carries ``features`` and ``cluster``.
     """
-    c = centers.select("cluster", "center")
-    return (labelled.join(F.broadcast(c), "cluster")
-            .select(_sparse_dense_sqdist(F.col("features"), F.col("center")).alias("d"))
-            .agg(F.sum("d").alias("cost")))
+    return distances_to_center(labelled, centers).agg(F.sum("sqdist").alias("cost"))
 
 
-def _sparse_dense_sqdist(features: F.Column, center: F.Column) -> F.Column:
-    """Squared distance over all bins: |c|^2 + sum over the row's bins of h(h - 2c)."""
-    norm2 = F.aggregate(center, F.lit(0.0).cast("double"), lambda s, c: s + c * c)
-    return norm2 + F.aggregate(features, F.lit(0.0).cast("double"), lambda s, e: s + e["weight"] * (
-        e["weight"] - 2 * F.coalesce(F.get(center, e["bin"]), F.lit(0.0))))
+def distances_to_center(labelled: DataFrame, centers: DataFrame) -> DataFrame:
+    """``labelled`` with the unrounded squared distance ``sqdist`` to each row's own center.
+
+    It is |c|^2, taken once for every center, plus h(h - 2c) over the row's bins.
+    Spark broadcasts the centers if they are small enough.
+    """
+    norm = F.aggregate("center", F.lit(0.0), lambda s, c: s + c * c)
+    placed = labelled.join(centers.select("cluster", "center", norm.alias("_norm")), "cluster")
+    rest = F.aggregate("features", F.lit(0.0), lambda s, e: s + e["weight"] * (
+        e["weight"] - 2 * F.coalesce(F.get("center", e["bin"]), F.lit(0.0))))
+    return placed.withColumn("sqdist", F.col("_norm") + rest).drop("center", "_norm")
 
 
 def cluster_sizes(labelled: DataFrame, centers: DataFrame) -> DataFrame:

@@ -6,30 +6,37 @@ The plan, all lazy and all distributed:
    that replays the same image is scored once however often it asks.
 2. Each vector is routed to its ``nprobe`` nearest centers (broadcast center
    bank, map-side).
-3. Probes and corpus rows meet in buckets keyed by ``(cluster, qs, hs)``.  A
+3. Probes that are fewer than the corpus rows, such as those of a micro-batch, are
+   sent to the corpus: they are collected within a size limit and broadcast, and
+   each task scores the rows that it reads.  The corpus isn't shuffled, and of a stored index
+   only the folders of probed clusters are read.
+4. Otherwise, probes and corpus rows meet in buckets keyed by ``(cluster, qs, hs)``.  A
    cluster with many corpus rows is split into ``hs`` slices and one with many
    probing queries into ``qs`` slices; each probe is repeated once per corpus
    slice and each corpus row once per query slice, so no bucket grows with a
    hot cluster or a hot query.  Slice counts come from a k-row statistics
    table that is broadcast.
-4. Each bucket is scored by a NumPy kernel (one Arrow batch per side) that
-   keeps only the best ``top_n`` per query, so only a few rows per query leave
-   a bucket.
-5. A ranking window (with Spark's per-partition group limit before the
+5. Either way a NumPy kernel scores and keeps only the best ``top_n`` per query,
+   so only a few rows per query leave a task.
+6. A ranking window (with Spark's per-partition group limit before the
    shuffle) keeps the global ``top_n`` per query vector; a join hands the
    ranking to every arrival that asked for that vector.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from huescope.functions.kernels import score_bucket
-from huescope.functions.partitioning import materialize
+from huescope.functions.partitioning import materialize, spread
 from huescope.operators.clustering import assign, route
 from huescope.schema import DIM, NPROBE, ROUND_DIGITS, TOP_N
 from huescope.session import ship_package
@@ -43,6 +50,10 @@ PAIRS_PER_BUCKET = 1 << 23
 # Rows of either side in one scoring call, which bounds its memory when a
 # large cluster is probed by few queries.
 ROWS_PER_BUCKET = 1 << 17
+# Probes that are collected and broadcast, in bytes.
+PROBE_BYTES = 1 << 26
+# Corpus rows that a task scores at a time against broadcast probes.
+ROWS_IN_PLACE = 1 << 14
 
 
 def vector_key(features: str = "features") -> list:
@@ -81,13 +92,36 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     """Score every probe against its cluster's members; best ``top_n`` per probe.
 
     ``probes``: ``k1, k2, features, cluster`` (and ``probe_rank``).
-    ``index``: ``id, features, cluster, copies``.  Returns ``cluster, k1, k2,
-    id, distance`` (plus ``probe_rank`` with ``with_rank``) -- per bucket
-    partial top lists; callers rank across buckets.  With ``score_dims`` only
+    ``index``: ``id, features, cluster, copies`` and perhaps ``path``; read from
+    storage or cached.  Returns ``cluster, k1, k2, id, path, distance`` (plus
+    ``probe_rank`` with ``with_rank``) -- partial top lists per bucket or task;
+    callers rank across them.  With ``score_dims`` only
     the bins below it count towards the distance; a corpus row without any
     stays a candidate, at distance 1.
     """
     probes = materialize(probes)
+    if "path" not in index.columns:
+        index = index.withColumn("path", F.lit(None).cast("string"))
+    scored = F.col("features")
+    if score_dims is not None:
+        scored = F.filter(scored, lambda e: e["bin"] < score_dims)
+    query = ["k1", "k2", scored["bin"].alias("qbins"), scored["weight"].alias("qw"),
+             *(["probe_rank"] if with_rank else [])]
+    entry = ["id", "path", scored["bin"].alias("hbins"), scored["weight"].alias("hw"), "copies"]
+    schema = "cluster int, k1 long, k2 long, id string, path string, distance double"
+    if with_rank:
+        schema += ", probe_rank int"
+    ship_package(probes.sparkSession)
+
+    # At most one cluster id per center is collected.
+    need = probes.agg(F.coalesce(F.sum(12 * F.size("features") + 40), F.lit(0)).alias("bytes"),
+                      F.count("*").alias("n"), F.collect_set("cluster").alias("clusters")).first()
+    if need["bytes"] <= PROBE_BYTES and index.limit(need["n"]).count() == need["n"]:
+        sent = probes.sparkSession.sparkContext.broadcast(
+            probes.select("cluster", *query).toArrow().sort_by("cluster").combine_chunks())
+        members = spread(index.where(F.col("cluster").isin(need["clusters"])).select("cluster", *entry))
+        return members.mapInArrow(partial(_score_in_place, sent=sent, dim=dim, top_n=top_n), schema)
+
     p_stats = probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
     h_stats = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("nh"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("nq") * F.col("nh") / PAIRS_PER_BUCKET))
@@ -102,45 +136,57 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
              .withColumn("sh", F.least(F.col("nh"), F.greatest(
                  F.ceil(F.col("nh") / ROWS_PER_BUCKET), F.ceil(F.col("_b") / F.col("sq")))).cast("int"))
              .select("cluster", "sq", "sh"))
-    scored = F.col("features")
-    if score_dims is not None:
-        scored = F.filter(scored, lambda e: e["bin"] < score_dims)
     # stats has at most one row per center, so broadcasting it is bounded by k.
     left = (probes.join(F.broadcast(stats), "cluster")
             .select("cluster",
                     F.pmod(F.col("k1"), F.col("sq")).cast("int").alias("qs"),
                     F.explode(F.sequence(F.lit(0), F.col("sh") - 1)).alias("hs"),
-                    "k1", "k2",
-                    F.transform(scored, lambda e: e["bin"]).alias("qbins"),
-                    F.transform(scored, lambda e: e["weight"]).alias("qw"),
-                    *(["probe_rank"] if with_rank else [])))
+                    *query))
     right = (index.join(F.broadcast(stats), "cluster")
              .select("cluster",
                      F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qs"),
                      F.pmod(F.xxhash64("id", "features"), F.col("sh")).cast("int").alias("hs"),
-                     "id",
-                     F.transform(scored, lambda e: e["bin"]).alias("hbins"),
-                     F.transform(scored, lambda e: e["weight"]).alias("hw"),
-                     "copies"))
-    ship_package(probes.sparkSession)
+                     *entry))
     kernel = partial(_bucket, dim=dim, top_n=top_n)
     keys = ["cluster", "qs", "hs"]
-    schema = "cluster int, k1 long, k2 long, id string, distance double"
-    if with_rank:
-        schema += ", probe_rank int"
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)
 
 
 def _bucket(key, left, right, dim, top_n):
-    import pyarrow as pa
     out = score_bucket(left, right, dim, top_n, ROUND_DIGITS)
     cluster = key[0].as_py() if hasattr(key[0], "as_py") else key[0]
     return out.add_column(0, "cluster", pa.array([cluster] * out.num_rows, pa.int32()))
 
 
+def _score_in_place(batches: Iterator[pa.RecordBatch], sent: Broadcast, dim: int, top_n: int
+                    ) -> Iterator[pa.RecordBatch]:
+    """Score the corpus rows of a partition against the probes of their clusters."""
+    probes = sent.value
+    probed = probes.column("cluster").to_numpy()
+
+    def score(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).sort_by("cluster")
+        clusters, starts = np.unique(rows.column("cluster").to_numpy(), return_index=True)
+        for cluster, start, end in zip(clusters, starts, [*starts[1:], len(rows)]):
+            first, last = np.searchsorted(probed, [cluster, cluster + 1])
+            found = _bucket([int(cluster)], probes.slice(first, last - first),
+                            rows.slice(start, end - start), dim, top_n)
+            yield from found.to_batches()
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= ROWS_IN_PLACE:
+            yield from score(held)
+            held, n = [], 0
+    if n:
+        yield from score(held)
+
+
 def rank_top(scored: DataFrame, keys: list[str], top_n: int) -> DataFrame:
-    """Keep ``top_n`` rows per key by (distance, id), numbered from 1 as ``rank``."""
-    w = Window.partitionBy(*keys).orderBy("distance", "id")
+    """Keep ``top_n`` rows per key by (distance, id, path), numbered from 1 as ``rank``."""
+    w = Window.partitionBy(*keys).orderBy("distance", "id", "path")
     return (scored.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= top_n))
 
@@ -150,6 +196,7 @@ def search_vectors(vectors: DataFrame, index: DataFrame, centers: DataFrame | No
                    score_dims: int | None = None) -> DataFrame:
     """Rank for distinct query vectors ``k1, k2, features``: ``k1, k2, rank, id, distance``.
 
+    An index with a ``path`` column gives the paths of the hits as well.
     ``centers`` None means exhaustive search: every corpus row is a candidate.
     Routing always looks at all bins, scoring at those below ``score_dims`` if given.
     """
@@ -161,7 +208,8 @@ def search_vectors(vectors: DataFrame, index: DataFrame, centers: DataFrame | No
     else:
         probes = probes_for(vectors, centers, nprobe)
     scored = score_probes(probes, index, top_n, dim, score_dims=score_dims)
-    return rank_top(scored, ["k1", "k2"], top_n).select("k1", "k2", "rank", "id", "distance")
+    path = ["path"] if "path" in index.columns else []
+    return rank_top(scored, ["k1", "k2"], top_n).select("k1", "k2", "rank", "id", *path, "distance")
 
 
 def search(queries: DataFrame, index: DataFrame, centers: DataFrame | None,
@@ -171,7 +219,8 @@ def search(queries: DataFrame, index: DataFrame, centers: DataFrame | None,
     """Top ``top_n`` corpus rows for every query row: ``*query_cols, rank, id, distance``.
 
     ``queries`` carries ``query_cols`` and ``features``; ``index`` is the
-    output of ``prepare_index``.  Each query row is answered on its own, even
+    output of ``prepare_index``, or a stored index with the ``path`` of every
+    added image, which then is in the result too.  Each query row is answered on its own, even
     when several rows share an id or a histogram.  ``score_dims`` limits the
     distance, not the routing, to the first bins.
     """
@@ -179,7 +228,7 @@ def search(queries: DataFrame, index: DataFrame, centers: DataFrame | None,
     vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
     ranked = search_vectors(vectors, index, centers, nprobe, top_n, dim, score_dims)
     return (keyed.select(*query_cols, "k1", "k2").join(ranked, ["k1", "k2"])
-            .select(*query_cols, "rank", "id", "distance"))
+            .select(*query_cols, *ranked.columns[2:]))
 
 
 def candidate_counts(queries: DataFrame, index_sizes: DataFrame, centers: DataFrame,

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from huescope.functions.partitioning import materialize
 from huescope.functions.records import normal_path, sparse_line
 from huescope.operators import images, manifests
-from huescope.operators import search as S
-from huescope.plans import inputs
-from huescope.schema import BIN_SIZE, NPROBE, TOP_N
+from huescope.schema import BIN_SIZE
 from huescope.session import run_dir
 from huescope.sources.tables import read_table
 
@@ -141,13 +139,3 @@ def result_images(spark: SparkSession, folder: str, max_hits: int = 9) -> DataFr
     """Query image and first hits of every received result record, with file bytes."""
     return manifests.result_images(read_table(spark, folder, "result_lines"),
                                    _files(spark, folder), max_hits)
-
-
-def search_by_image(spark: SparkSession, folder: str, nprobe: int = NPROBE,
-                    top_n: int = TOP_N, smoothed: bool = True) -> DataFrame:
-    """Search the corpus with every decodable image, smoothed before its histogram."""
-    centers = inputs.centers(spark, folder)
-    index = S.prepare_index(inputs.corpus(spark, folder), centers)
-    queries = (images.color_histogram(_files(spark, folder), smoothed=smoothed)
-               .select("path", F.col("id").alias("query_id"), "features"))
-    return S.search(queries, index, centers, nprobe, top_n, query_cols=("path", "query_id"))

@@ -6,32 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from huescope.functions.partitioning import releasing, written
+from huescope.operators import images
 from huescope.operators import search as S
+from huescope.operators.index import add_images, load_collection, save_collection
 from huescope.operators.neardup import near_duplicates
 from huescope.plans import inputs
+from huescope.plans.index import listed_images
 from huescope.schema import DIM, NPROBE, TOP_N
+from huescope.session import path_exists, run_dir
+from huescope.sources.tables import read_table
 
 # Probe counts of the recall curve.
 RECALL_NPROBES = (1, 2, 3, 5, 10, 20, 75)
 
 
-def search_batch(spark: SparkSession, folder: str, nprobe: int = NPROBE,
-                 top_n: int = TOP_N, score_dims: int | None = None) -> DataFrame:
+def corpus_index(spark: SparkSession, folder: str, saved: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The index to search and its centers: the collection stored at ``saved``, or else the
+    folder's corpus, labelled now and cached."""
+    if saved:
+        return load_collection(spark, saved)
+    centers = inputs.centers(spark, folder)
+    return S.prepare_index(inputs.corpus(spark, folder), centers), centers
+
+
+def search_batch(spark: SparkSession, folder: str, nprobe: int = NPROBE, top_n: int = TOP_N,
+                 score_dims: int | None = None, saved: str | None = None) -> DataFrame:
     """The ``top_n`` nearest corpus images of every valid query among its ``nprobe`` clusters.
 
     ``score_dims`` limits the distance to the first bins; routing uses all of them.
+    With ``saved`` the queries are answered from the collection stored there, of
+    which only probed clusters are read, and hits have the ``path`` of added images.
     """
-    centers = inputs.centers(spark, folder)
-    index = S.prepare_index(inputs.corpus(spark, folder), centers)
-    return S.search(inputs.queries(spark, folder), index, centers, nprobe, top_n,
-                    score_dims=score_dims)
+    with releasing():
+        index, centers = corpus_index(spark, folder, saved)
+        return written(S.search(inputs.queries(spark, folder), index, centers, nprobe, top_n,
+                                score_dims=score_dims), "search")
+
+
+def search_by_image(spark: SparkSession, folder: str, nprobe: int = NPROBE, top_n: int = TOP_N,
+                    smoothed: bool = True, saved: str | None = None) -> DataFrame:
+    """Search with every decodable image, smoothed before its histogram is taken.
+
+    ``saved`` names a stored collection to search, as in ``search_batch``; the path
+    of a hit is then in ``hit_path``.
+    """
+    with releasing():
+        index, centers = corpus_index(spark, folder, saved)
+        queries = (images.color_histogram(read_table(spark, folder, "image_files"), smoothed=smoothed)
+                   .select(F.col("path").alias("query_path"), F.col("id").alias("query_id"), "features"))
+        hits = S.search(queries, index, centers, nprobe, top_n, query_cols=("query_path", "query_id"))
+        return written(hits.withColumnsRenamed({"path": "hit_path", "query_path": "path"}), "search-by-image")
 
 
 def search_exhaustive(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
     """The exact ``top_n`` nearest corpus images of every valid query, no pruning."""
-    corpus = inputs.corpus(spark, folder)
-    index = corpus.groupBy("id", "features").agg(F.count(F.lit(1)).alias("copies"))
-    return S.search(inputs.queries(spark, folder), index, None, top_n=top_n)
+    with releasing():
+        index = S.prepare_index(inputs.corpus(spark, folder).withColumn("cluster", F.lit(0)))
+        return written(S.search(inputs.queries(spark, folder), index, None, top_n=top_n), "exhaustive")
 
 
 def _per_probe_scores(spark: SparkSession, folder: str, top_n: int):
@@ -113,20 +145,32 @@ def nprobe_recall_curve(spark: SparkSession, folder: str, nprobes=RECALL_NPROBES
 def corpus_knn_graph(spark: SparkSession, folder: str, nprobe: int = NPROBE,
                      top_n: int = TOP_N) -> DataFrame:
     """For every distinct corpus record, its ``top_n`` nearest corpus records."""
-    centers = inputs.centers(spark, folder)
-    corpus = inputs.corpus(spark, folder)
-    index = S.prepare_index(corpus, centers)
-    sources = (corpus.select("id", "features").distinct()
-               .select(F.col("id").alias("src_id"), "features", *S.vector_key()))
-    vectors = sources.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
-    ranked = S.search_vectors(vectors, index, centers, nprobe, top_n)
-    return (sources.join(ranked, ["k1", "k2"])
-            .select("src_id", F.col("features").alias("src_features"),
-                    F.col("rank").cast("int"), "id", "distance"))
+    with releasing():
+        index, centers = corpus_index(spark, folder)
+        sources = index.select(F.col("id").alias("src_id"), "features", *S.vector_key())
+        vectors = sources.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
+        ranked = S.search_vectors(vectors, index, centers, nprobe, top_n)
+        return written(sources.join(ranked, ["k1", "k2"])
+                       .select("src_id", F.col("features").alias("src_features"),
+                               F.col("rank").cast("int"), "id", "distance"), "knn-graph")
 
 
 def near_duplicate_ids(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     """Pairs of different ids with nearly identical histograms in one cluster."""
-    centers = inputs.centers(spark, folder)
-    index = S.prepare_index(inputs.corpus(spark, folder), centers)
-    return near_duplicates(index, threshold)
+    with releasing():
+        index, _ = corpus_index(spark, folder)
+        return written(near_duplicates(index, threshold), "near-duplicates")
+
+
+def search_saved_index(spark: SparkSession, folder: str, saved: str | None = None, nprobe: int = NPROBE,
+                       top_n: int = TOP_N, score_dims: int | None = None) -> DataFrame:
+    """Answer the queries from a stored collection to which the listed images are added first.
+
+    A collection not yet at ``saved`` is written there from the folder's corpus
+    and centers.  Adding the same images again changes nothing.
+    """
+    saved = saved or run_dir(spark, "collection")
+    if not path_exists(spark, f"{saved}/index/_SUCCESS"):
+        save_collection(inputs.corpus(spark, folder), inputs.centers(spark, folder), saved)
+    add_images(spark, listed_images(spark, folder), saved)
+    return search_batch(spark, folder, nprobe, top_n, score_dims, saved)

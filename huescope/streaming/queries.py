@@ -20,6 +20,18 @@ from huescope.functions.partitioning import releasing
 from huescope.operators import records
 from huescope.operators import search as S
 from huescope.schema import DIM, NPROBE, TOP_N
+from huescope.session import path_exists
+
+# Tables that the search stream writes, each in a folder per micro-batch.
+TABLES = {
+    "acks": "seq bigint, query_id string, accepted boolean, ack string",
+    "quarantine": "seq bigint, received_at timestamp_ntz, value string, reject_reason string",
+    "results": "seq bigint, query_id string, rank int, id string, path string, distance double",
+    "records": "seq bigint, query_id string, ids array<string>, line string",
+    "counters": "counter string, n bigint",
+}
+INGESTED = ("seq bigint, query_id string, ack string, accepted boolean, reject_reason string, "
+            "features array<struct<bin:int,weight:double>>")
 
 
 def ingest(stream: DataFrame, dim: int = DIM) -> DataFrame:
@@ -122,18 +134,17 @@ def start_search_stream(spark: SparkSession, stream: DataFrame, index: DataFrame
 
 
 def read_batches(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """All micro-batch outputs of one table written by ``StreamSearch``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/{table}")
+    """All micro-batch outputs of one of ``TABLES``, and their ``batch_id``; empty before the first batch."""
+    schema, path = f"{TABLES[table]}, batch_id bigint", f"{out.rstrip('/')}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def counter_totals(spark: SparkSession, out: str) -> DataFrame:
     """Running totals ``counter, n`` over all batches; every counter present."""
     names = spark.createDataFrame([("received",), ("valid",), ("returned",)], "counter string")
-    from huescope.session import path_exists
-    if not path_exists(spark, f"{out.rstrip('/')}/counters"):
-        return names.select("counter", F.lit(0).cast("bigint").alias("n"))
-    per_batch = read_batches(spark, out, "counters")
-    totals = per_batch.groupBy("counter").agg(F.sum("n").alias("n"))
+    totals = read_batches(spark, out, "counters").groupBy("counter").agg(F.sum("n").alias("n"))
     return (names.join(totals, "counter", "left")
             .select("counter", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

@@ -40,7 +40,7 @@ def test_extract_features(spark, collection, out_dir):
 
 
 def test_search_by_image(spark, collection):
-    rows = images.search_by_image(spark, collection, nprobe=1, top_n=2, smoothed=False).collect()
+    rows = search.search_by_image(spark, collection, nprobe=1, top_n=2, smoothed=False).collect()
     got = sorted((r["query_id"], r["rank"], r["id"], r["distance"]) for r in rows)
     # half.png is equally far from both centers and goes to the first.
     assert got == [("half.png", 1, "r2", 0.25), ("half.png", 2, "r1", 0.5),
