@@ -17,7 +17,11 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "huescope", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    Streams keep their state in RocksDB, on disk, since the set of delivery
+    numbers seen only grows.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +31,8 @@ def build_session(app_name: str = "huescope", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf or {})
     for key, value in defaults.items():

@@ -11,9 +11,12 @@ instead of adding to it.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from huescope.functions import records as R
 from huescope.functions.partitioning import releasing
@@ -29,7 +32,10 @@ TABLES = {
     "results": "seq bigint, query_id string, rank int, id string, path string, distance double",
     "records": "seq bigint, query_id string, ids array<string>, line string",
     "counters": "counter string, n bigint",
+    "load": "batch_start timestamp_ntz, arrivals bigint, answered bigint, pairs bigint",
 }
+OBSERVED = "queries"
+LOAD_INTERVAL = "10 seconds"
 INGESTED = ("seq bigint, query_id string, ack string, accepted boolean, reject_reason string, "
             "features array<struct<bin:int,weight:double>>")
 
@@ -67,11 +73,15 @@ class StreamSearch:
     ``acks`` (reply per line), ``quarantine`` (rejected lines and reasons),
     ``results`` (ranked hits), ``records`` (one result record per valid
     arrival) and ``counters`` (received, valid, returned).  An empty batch
-    writes nothing.
+    writes nothing.  With the members ``n`` of every cluster as ``sizes`` it also
+    writes ``load``: per ``LOAD_INTERVAL`` of arrival the queries that arrived and were
+    answered, and the pairs that were scored for them.
     """
 
     def __init__(self, index: DataFrame, centers: DataFrame, out: str,
-                 nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM):
+                 nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM,
+                 sizes: DataFrame | None = None):
+        self.sizes = sizes
         self.index = index
         self.centers = centers
         self.out = out.rstrip("/")
@@ -102,8 +112,15 @@ class StreamSearch:
                 self._write(result_lists(valid, hits, self.top_n), "records", batch_id)
             finally:
                 hits.unpersist()
-            returned = batch.sparkSession.read.parquet(
-                f"{self.out}/records/batch_id={batch_id}").count()
+            answered = batch.sparkSession.read.schema(TABLES["records"]).parquet(
+                f"{self.out}/records/batch_id={batch_id}")
+            returned = answered.count()
+            if self.sizes is not None:
+                pairs = S.candidate_counts(valid, self.sizes, self.centers, self.nprobe, ("seq",))
+                start = F.window("received_at", LOAD_INTERVAL)["start"].alias("batch_start")
+                self._write(batch.join(answered.select("seq").join(pairs, "seq"), "seq", "left").groupBy(start).agg(
+                    F.count("*").alias("arrivals"), F.count("candidates").alias("answered"),
+                    F.coalesce(F.sum("candidates"), F.lit(0)).alias("pairs")), "load", batch_id)
             counts = batch.agg(
                 F.count_if(F.col("accepted")).alias("received"),
                 F.count_if(F.col("reject_reason").isNull()).alias("valid"))
@@ -119,20 +136,66 @@ class StreamSearch:
 def start_search_stream(spark: SparkSession, stream: DataFrame, index: DataFrame,
                         centers: DataFrame, out: str, checkpoint: str,
                         nprobe: int = NPROBE, top_n: int = TOP_N, dim: int = DIM,
-                        interval: str | None = "10 seconds", available_now: bool = False):
-    """Start the search stream; the index and centers are cached and loaded first."""
+                        interval: str | None = "10 seconds", available_now: bool = False,
+                        with_load: bool = False):
+    """Start the search stream; the index and centers are cached and loaded first.
+
+    ``with_load`` adds the ``load`` table.  The counts of received and valid queries
+    are also observed as ``OBSERVED``, for ``LiveCounts``.
+    """
     index = index.persist(StorageLevel.MEMORY_AND_DISK)
     centers = centers.persist(StorageLevel.MEMORY_AND_DISK)
     index.count()
     centers.count()
-    handler = StreamSearch(index, centers, out, nprobe, top_n, dim)
-    writer = (ingest(stream, dim).writeStream.foreachBatch(handler)
+    sizes = None
+    if with_load:  # one row per cluster
+        sizes = index.groupBy("cluster").agg(F.sum("copies").alias("n")).persist()
+    handler = StreamSearch(index, centers, out, nprobe, top_n, dim, sizes)
+    lines = ingest(stream, dim).observe(OBSERVED, F.count_if("accepted").alias("received"),
+                                        F.count_if(F.col("reject_reason").isNull()).alias("valid"))
+    writer = (lines.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()
 
 
+class LiveCounts(StreamingQueryListener):
+    """Received and valid queries of a running search stream, as soon as a batch is read.
+
+    Register it with ``spark.streams.addListener`` before the stream starts.
+    """
+
+    def __init__(self):
+        self.totals = {"received": 0, "valid": 0}
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event):
+        self.ended.clear()
+
+    def onQueryProgress(self, event):
+        seen = event.progress.observedMetrics.get(OBSERVED)
+        if seen is not None:
+            for name in self.totals:
+                self.totals[name] += seen[name]
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
+def load_by_interval(spark: SparkSession, out: str) -> DataFrame:
+    """``batch_start, arrivals, answered, pairs`` over all micro-batches.
+
+    An arrival counts in the interval in which it was received, however late
+    it was read; a replayed batch replaces its earlier counts.
+    """
+    return read_batches(spark, out, "load").groupBy("batch_start").agg(
+        *[F.sum(c).alias(c) for c in ("arrivals", "answered", "pairs")])
+
+
 def read_batches(spark: SparkSession, out: str, table: str) -> DataFrame:
     """All micro-batch outputs of one of ``TABLES``, and their ``batch_id``; empty before the first batch."""
     schema, path = f"{TABLES[table]}, batch_id bigint", f"{out.rstrip('/')}/{table}"

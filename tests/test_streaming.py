@@ -111,3 +111,46 @@ def test_micro_batches_release_what_they_cache(spark, small, out_dir):
         answer(lines, batch_id)
     assert cached().size() == before > 0
     index.unpersist()
+
+
+def test_load_counts_late_and_replayed_arrivals_once(spark, out_dir):
+    """Made up: cluster 0 has three records and cluster 1 one; seq 4 arrives late, seq 1 twice."""
+    index = spark.createDataFrame([("a", [(0, 1.0)], 0, 2), ("b", [(0, 0.9), (2, 0.1)], 0, 1), ("c", [(1, 1.0)], 1, 1)],
+                                  "id string, features array<struct<bin:int,weight:double>>, cluster int, copies long")
+    centers = spark.createDataFrame([(c, [float(b == c) for b in range(4096)]) for c in range(2)],
+                                    "cluster int, center array<double>").checkpoint()
+    files = [[(1, "00:00:09", "q\t0:1.0,"), (2, "00:00:10", "q\t1:1.0,"), (3, "00:00:19", "junk")],
+             [(4, "00:00:01", "r\t0:1.0,"), (1, "00:00:09", "q\t0:1.0,")]]
+    src, out, ckpt = (os.path.join(out_dir, x) for x in ("src", "out", "ckpt"))
+    live = Q.LiveCounts()
+    spark.streams.addListener(live)
+    for i, rows in enumerate(files):
+        (spark.createDataFrame(rows, "seq long, at string, value string")
+         .selectExpr("seq", "cast('2026-02-01 ' || at as timestamp_ntz) received_at", "value")
+         .coalesce(1).write.parquet(os.path.join(src, f"part-{i}")))
+        stream = read_stream(spark, src + "/*", QUERY_SCHEMA, max_files_per_trigger=1)
+        Q.start_search_stream(spark, stream, index, centers, out, ckpt, nprobe=1, available_now=True,
+                              with_load=True).awaitTermination()
+        assert live.ended.wait(30)
+    spark.streams.removeListener(live)
+    # The last batch is processed again, as after a failure before its commit.
+    newest = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (str(newest), f".{newest}.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{out_dir}/{name}")
+    stream = read_stream(spark, src + "/*", QUERY_SCHEMA, max_files_per_trigger=1)
+    Q.start_search_stream(spark, stream, index, centers, out, ckpt, nprobe=1, available_now=True,
+                          with_load=True).awaitTermination()
+    got = [(str(r["batch_start"])[-2:], r["arrivals"], r["answered"], r["pairs"])
+           for r in Q.load_by_interval(spark, out).orderBy("batch_start").collect()]
+    assert got == [("00", 2, 2, 6), ("10", 2, 1, 1)]
+    totals = {r["counter"]: r["n"] for r in Q.counter_totals(spark, out).collect()}
+    assert live.totals == {k: totals[k] for k in ("received", "valid")} and totals["returned"] == 3
+
+
+def test_load_adds_up_to_the_other_reports(spark, small):
+    from huescope.plans import clusters, streams
+    got = streams.search_latency_by_batch(spark, small).collect()
+    lines = spark.read.parquet(f"{small}/query_lines.parquet")
+    assert sum(r["arrivals"] for r in got) == lines.select("seq").distinct().count()
+    assert sum(r["answered"] for r in got) == inputs.queries(spark, small).count()
+    assert sum(r["pairs"] for r in got) == clusters.probe_load(spark, small).agg(F.sum("pairs")).first()[0]
