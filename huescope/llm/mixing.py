@@ -56,7 +56,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float
     """The mixed corpus in random order: every document as often as it was drawn.
 
     Adds ``copy`` (0, 1, ...), ``copies``, ``rate`` and ``target_share`` to the
-    documents' columns.  Rows that agree in ``doc_id`` and ``text`` draw the
+    documents' columns; where the documents have a column of that name, the added
+    one is called ``mixed_copy`` and so on.  Rows that agree in ``doc_id`` and ``text`` draw the
     same number; a null source is a source of its own (and has no weight if
     ``weights`` are given).  An empty table gives an empty mixture.
     """
@@ -71,10 +72,9 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float
              .filter("_copies > 0")
              .withColumn("_copy", F.explode(F.expr("sequence(0, _copies - 1)"))))
     order = F.xxhash64(row_hash("doc_id", "text"), F.lit(seed + 1), F.col("_copy"))
-    return drawn.orderBy(order).select(
-        *[docs[c] for c in docs.columns if c not in ("copy", "copies", "rate", "target_share")],
-        F.col("_copy").alias("copy"), F.col("_copies").alias("copies"),
-        F.col("_rate").alias("rate"), F.col("_share").alias("target_share"))
+    added = {"copy": "_copy", "copies": "_copies", "rate": "_rate", "target_share": "_share"}
+    return drawn.orderBy(order).select(*[docs[c] for c in docs.columns], *[
+        F.col(c).alias(f"mixed_{name}" if name in docs.columns else name) for name, c in added.items()])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

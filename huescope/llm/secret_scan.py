@@ -65,14 +65,14 @@ def update_ledger(docs: DataFrame, ledger: str, rules_version: int = RULES_VERSI
     new ones are too many to broadcast.
     """
     spark = docs.sparkSession
-    path = f"{ledger}/rules={rules_version}"
-    if path_exists(spark, path):
-        known = spark.read.parquet(path).select("blob")
+    path, schema = f"{ledger}/rules={rules_version}", f"blob string, found {FOUND}"
+    if path_exists(spark, path):  # without any file if the first run was interrupted
+        known = spark.read.schema(schema).parquet(path).select("blob")
         new = stored(docs.select("blob").distinct().join(known, "blob", "left_anti"), "new-blobs")
         docs = docs.join(new, "blob", "left_semi")
-    (docs.mapInArrow(_scan, f"blob string, found {FOUND}").dropDuplicates(["blob"])
+    (docs.mapInArrow(_scan, schema).dropDuplicates(["blob"])
      .write.mode("append").parquet(path))
-    return spark.read.schema(f"blob string, found {FOUND}").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:

@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huescope.llm.corpus import documents, stored
+from huescope.session import path_exists
 
 SLOTS = 8192
 SHARDS = 8
 KEPT_SHARE = 0.97  # of a shard's fair share that stays put when the map is edited
 
 
-def with_slots(docs: DataFrame, slots: int = SLOTS, carried: tuple[str, ...] = ()) -> DataFrame:
+def with_slots(docs: DataFrame, slots: int = SLOTS, carried: tuple[str, ...] = (),
+               copy: str | None = None) -> DataFrame:
     """Key, size, checksum and virtual slot of every document, and the ``carried`` columns.
 
-    The slot depends on ``doc_id`` alone, or on the text where ``doc_id`` is null.
+    The slot depends on ``doc_id``, or on the text where that is null, and on the
+    number of the ``copy`` if a column holds one.
     """
     text = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
-    key = F.xxhash64(F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")))
+    key = F.xxhash64(F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")),
+                     *([copy] if copy else []))
     return docs.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
@@ -99,21 +103,34 @@ def place(rows: DataFrame, slot_map: DataFrame, loads: DataFrame, slots: int = S
             .withColumn("slot", F.col("start") + F.col("nth") - 1))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS,
-                    carried: tuple[str, ...] = ()) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, carried: tuple[str, ...] = (),
+                    copy: str | None = None, maps: str | None = None) -> DataFrame:
     """Put all documents into ``shards`` shards of nearly equal bytes.
 
     Returns one row per input row: ``doc_id, size, text_crc32, law, shard,
     slot, grown_shard, virtual_slot, map_version`` and the ``carried`` columns
     of ``docs``, such as the text.  A null text counts as
     empty, repeated rows are placed one by one, and an empty table gives an
-    empty result.  Both map versions are stored with the run.
+    empty result.  A ``carried`` column must not have the name of another result
+    column.
+
+    ``copy`` names a column that numbers the copies of a document, which then go to
+    slots of their own.  ``maps`` is a folder that keeps all versions of the
+    slot map: a run starts from the newest, so that few documents move, and
+    adds its own.
     """
-    rows = with_slots(docs, carried=carried)
+    rows = with_slots(docs, carried=carried, copy=copy)
     loads = stored(slot_loads(rows), "slot-loads")
-    initial = first_map(loads, shards)
-    versions = stored(initial.unionByName(rebalance(initial, loads, shards)), "slot-map")
-    return place(rows, versions.filter("version = 1"), loads).select(
+    spark = docs.sparkSession
+    if maps and path_exists(spark, f"{maps}/_SUCCESS"):
+        known = spark.read.parquet(maps)
+        current = known.filter(F.col("version") == known.agg(F.max("version")).first()[0])
+    else:
+        current = first_map(loads, shards)
+    current = stored(rebalance(current, loads, shards), "slot-map")
+    if maps:
+        current.write.mode("append").parquet(maps)
+    return place(rows, current, loads).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
         F.col("version").alias("map_version"), *carried)
