@@ -3,12 +3,14 @@
 The stages run in order, each on all that the one before kept: documents that
 fail the quality rules go, one document of each near-copy class stays,
 documents contaminated by the benchmark go, sources are mixed to their target
-weights, and the result is put into shards of nearly equal size.
+weights, and the result is put into shards of nearly equal size, where the copies
+of a document are kept apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from huescope.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from huescope.llm.corpus import DOCUMENT_COLUMNS, documents, stored
@@ -32,7 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return sharding.shard_documents(docs, carried=("text", "lang", "source", "n_chars"))
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return sharding.shard_documents(docs.withColumn("copy", F.row_number().over(same)),
+                                    carried=("text", "lang", "source", "n_chars"), copy="copy")
 
 
 STAGES = [
