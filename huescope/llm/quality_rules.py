@@ -82,8 +82,9 @@ def cutoffs(good: DataFrame, false_rejections: float = FALSE_REJECTIONS,
             error: float = ERROR) -> DataFrame:
     """``stratum`` and the cutoff of every rule, from documents known to be good.
 
-    ``good`` has ``stratum`` and the shares.  The sets of cutoffs form one path,
-    fixed before any label is seen, on which all rules get stricter together.
+    ``good`` has ``stratum`` and the shares.  The sets of cutoffs form one path on
+    which all rules get stricter together.  The guarantee holds for documents
+    that had no part in choosing the path, that is ``PACE`` and ``STEPS``.
     For a set that rejects k of n good documents, by whichever rule, the chance
     of at most k rejections at the tolerated rate is summed exactly; it must be
     at most ``error`` divided by the number of strata.  The path is tested from
@@ -138,12 +139,14 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
             .drop(*named.columns))
 
 
-def learned_cutoffs(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return docs.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+def learned_cutoffs(good: DataFrame) -> DataFrame:
     """Cutoffs from all measured documents labelled as good, stored as a small table."""
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    labelled = (rows.filter(~base_failed()).join(good, "doc_id", "left_semi")
-                .select(stratum().alias("stratum"), *RULES))
-    return stored(cutoffs(labelled), "quality-cutoffs")
+    return stored(cutoffs(good.filter(~base_failed()).select(stratum().alias("stratum"), *RULES)),
+                  "quality-cutoffs")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fixed base rule rejects.
     """
     rows = stored(measured(docs.select("doc_id", "text", "lang")).drop("text"), "quality-measures")
-    return judged(rows, learned_cutoffs(rows, labels)).select(
+    return judged(rows, learned_cutoffs(labelled_good(rows, labels))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", *RULES)
 
@@ -162,9 +165,10 @@ def passing_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged.
 
     Texts are not shuffled: the verdict on a document is reached where its
-    text is read, with the cutoffs learned before.
+    text is read, with the cutoffs learned before from the labelled documents.
     """
-    limits = learned_cutoffs(measured(docs.select("doc_id", "text", "lang")).drop("text"), labels)
+    good = labelled_good(docs.select("doc_id", "text", "lang"), labels)
+    limits = learned_cutoffs(measured(good).drop("text"))
     rows = measured(docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("_row")))
     return judged(rows, limits).filter("kept").select("_row.*")
 
