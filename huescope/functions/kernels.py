@@ -66,14 +66,14 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     is by distance, then id and path by code point; a row repeated ``copies`` times may
     fill that many ranks.  Candidates are screened with a fast vectorised
     distance and a safety margin of two rounding units, then the survivors are
-    scored exactly.  Returns ``k1, k2, id, path, distance``, plus ``probe_rank``
-    when the query rows carry one.
+    scored exactly.  Returns ``k1, k2, id, path, distance``.  With a column ``homes`` in ``right``, that is
+    returned as well, and so are all rows that equal the last in distance and id.
     """
     fields = [("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.string()),
               ("path", pa.string()), ("distance", pa.float64())]
-    tagged = "probe_rank" in left.column_names
-    if tagged:
-        fields.append(("probe_rank", pa.int32()))
+    tied = "homes" in right.column_names
+    if tied:
+        fields.append(("homes", pa.list_(pa.int32())))
     schema = pa.schema(fields)
     nq, nh = left.num_rows, right.num_rows
     if nq == 0 or nh == 0:
@@ -92,6 +92,9 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     order = sorted(range(nh), key=names.__getitem__)
     id_rank = np.empty(nh, dtype=np.int64)
     id_rank[order] = np.arange(nh)
+    if tied:  # equal names get the same number
+        changed = [i > 0 and names[order[i]] != names[order[i - 1]] for i in range(nh)]
+        id_rank[order] = np.cumsum(changed)
     reps = np.minimum(np.asarray(right.column("copies").to_numpy(), dtype=np.int64), top_n)
     cand = np.repeat(np.arange(nh), reps)            # candidate slots after copies
     cand_rank = id_rank[cand]
@@ -103,8 +106,6 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     q_bins = q_bins.astype(np.int64)
     k1 = left.column("k1").to_numpy()
     k2 = left.column("k2").to_numpy()
-    tags = left.column("probe_rank").to_numpy() if tagged else None
-    out_tag = []
 
     out_k1, out_k2, out_row, out_d = [], [], [], []
     step = max(1, min(nq, _BLOCK // max(1, len(h_bins), width, n_cand)))
@@ -140,9 +141,11 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         srt = np.lexsort((cand_rank[s_idx], exact, r_idx))
         r_sorted = r_idx[srt]
         first = np.searchsorted(r_sorted, r_sorted, side="left")
-        pick = srt[(np.arange(len(srt)) - first) < keep]
-        if tagged:
-            out_tag.append(tags[a:b][r_idx[pick]])
+        chosen = (np.arange(len(srt)) - first) < keep
+        if tied:
+            last = srt[np.minimum(first + keep, np.searchsorted(r_sorted, r_sorted, side="right")) - 1]
+            chosen |= (exact[srt] == exact[last]) & (cand_rank[s_idx[srt]] == cand_rank[s_idx[last]])
+        pick = srt[chosen]
         out_k1.append(k1[a:b][r_idx[pick]])
         out_k2.append(k2[a:b][r_idx[pick]])
         out_row.extend(cand[s_idx[pick]].tolist())
@@ -154,8 +157,8 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         "path": pa.array([paths[i] for i in out_row], pa.string()),
         "distance": pa.array(np.concatenate(out_d), pa.float64()),
     }
-    if tagged:
-        columns["probe_rank"] = pa.array(np.concatenate(out_tag).astype(np.int32), pa.int32())
+    if tied:
+        columns["homes"] = right.column("homes").take(pa.array(out_row, pa.int64()))
     return pa.table(columns, schema=schema)
 
 

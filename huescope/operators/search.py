@@ -88,14 +88,14 @@ def probes_for(vectors: DataFrame, centers: DataFrame, nprobe: int) -> DataFrame
 
 
 def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: int = DIM,
-                 with_rank: bool = False, score_dims: int | None = None) -> DataFrame:
+                 score_dims: int | None = None) -> DataFrame:
     """Score every probe against its cluster's members; best ``top_n`` per probe.
 
-    ``probes``: ``k1, k2, features, cluster`` (and ``probe_rank``).
+    ``probes``: ``k1, k2, features, cluster``.
     ``index``: ``id, features, cluster, copies`` and perhaps ``path``; read from
     storage or cached.  Returns ``cluster, k1, k2, id, path, distance`` (plus
-    ``probe_rank`` with ``with_rank``) -- partial top lists per bucket or task;
-    callers rank across them.  With ``score_dims`` only
+    ``homes`` if the index has it) -- partial top lists per bucket or task; callers
+    rank across them.  With ``score_dims`` only
     the bins below it count towards the distance; a corpus row without any
     stays a candidate, at distance 1.
     """
@@ -105,12 +105,12 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     scored = F.col("features")
     if score_dims is not None:
         scored = F.filter(scored, lambda e: e["bin"] < score_dims)
-    query = ["k1", "k2", scored["bin"].alias("qbins"), scored["weight"].alias("qw"),
-             *(["probe_rank"] if with_rank else [])]
-    entry = ["id", "path", scored["bin"].alias("hbins"), scored["weight"].alias("hw"), "copies"]
+    query = ["k1", "k2", scored["bin"].alias("qbins"), scored["weight"].alias("qw")]
+    entry = ["id", "path", scored["bin"].alias("hbins"), scored["weight"].alias("hw"), "copies",
+             *(["homes"] if "homes" in index.columns else [])]
     schema = "cluster int, k1 long, k2 long, id string, path string, distance double"
-    if with_rank:
-        schema += ", probe_rank int"
+    if "homes" in index.columns:
+        schema += ", homes array<int>"
     ship_package(probes.sparkSession)
 
     # At most one cluster id per center is collected.

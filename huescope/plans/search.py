@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from huescope.functions.partitioning import releasing, written
-from huescope.operators import images
+from huescope.functions.partitioning import materialize, releasing, written
+from huescope.operators import clustering, images
 from huescope.operators import search as S
 from huescope.operators.index import add_images, load_collection, save_collection
 from huescope.operators.neardup import near_duplicates
+from huescope.operators.recall import compare_searches
 from huescope.plans import inputs
 from huescope.plans.index import listed_images
-from huescope.schema import DIM, NPROBE, TOP_N
+from huescope.schema import DIM, MAX_ITER, NPROBE, TOP_N
 from huescope.session import path_exists, run_dir
 from huescope.sources.tables import read_table
 
 # Probe counts of the recall curve.
 RECALL_NPROBES = (1, 2, 3, 5, 10, 20, 75)
+# Numbers of clusters compared when an index is tuned.
+CLUSTER_COUNTS = (25, 50, 75, 100)
 
 
 def corpus_index(spark: SparkSession, folder: str, saved: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -66,80 +70,60 @@ def search_exhaustive(spark: SparkSession, folder: str, top_n: int = TOP_N) -> D
         return written(S.search(inputs.queries(spark, folder), index, None, top_n=top_n), "exhaustive")
 
 
-def _per_probe_scores(spark: SparkSession, folder: str, top_n: int):
-    """Best ``top_n`` per (query vector, cluster bucket) over every cluster, with probe ranks."""
-    centers = inputs.centers(spark, folder)
-    index = S.prepare_index(inputs.corpus(spark, folder), centers)
-    keyed = inputs.queries(spark, folder).select("seq", "query_id", "features", *S.vector_key())
-    vectors = keyed.select("k1", "k2", "features").dropDuplicates(["k1", "k2"])
-    probes = S.probes_for(vectors, centers, 1 << 30)
-    # Each bucket's best top_n per probe, tagged with the cluster's probe rank;
-    # the ordered running counts downstream pick the first top_n per count.
-    ranked = S.score_probes(probes, index, top_n, DIM, with_rank=True)
-    return keyed, ranked
-
-
-def _recall_by_nprobe(ranked: DataFrame, nprobes, top_n: int) -> DataFrame:
-    """``nprobe, k1, k2, n_exact, n_hit`` for each query vector and probe count.
-
-    ``ranked`` holds each vector's best ``top_n`` per cluster with the
-    cluster's ``probe_rank``.  One window orders a vector's candidates by
-    (distance, id); for probe count ``p`` the answer is the first ``top_n``
-    candidates with ``probe_rank <= p``, found by a running count, and the
-    exact answer is the first ``top_n`` overall.
-    """
-    w = (Window.partitionBy("k1", "k2").orderBy("distance", "id", "probe_rank")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = ranked.select(
-        "k1", "k2", "id", "distance",
-        (F.row_number().over(Window.partitionBy("k1", "k2")
-                             .orderBy("distance", "id", "probe_rank")) <= top_n).alias("exact"),
-        F.array(*[((F.col("probe_rank") <= p)
-                   & (F.sum(F.when(F.col("probe_rank") <= p, 1).otherwise(0)).over(w) <= top_n))
-                  for p in nprobes]).alias("found"))
-    per_p = (flagged.where(F.col("exact") | F.exists("found", lambda x: x))
-             .select("k1", "k2", "id", "distance", "exact",
-                     F.posexplode("found").alias("i", "in_found"))
-             .where(F.col("exact") | F.col("in_found"))
-             .withColumn("nprobe", F.element_at(F.array(*[F.lit(int(p)) for p in nprobes]),
-                                                F.col("i") + 1)))
-    counts = (per_p.groupBy("nprobe", "k1", "k2", "id", "distance")
-              .agg(F.sum(F.col("exact").cast("int")).alias("ce"),
-                   F.sum(F.col("in_found").cast("int")).alias("cf")))
-    return (counts.groupBy("nprobe", "k1", "k2")
-            .agg(F.sum("ce").cast("int").alias("n_exact"),
-                 F.sum(F.least("ce", "cf")).cast("int").alias("n_hit")))
-
-
 def search_recall(spark: SparkSession, folder: str, nprobe: int = NPROBE,
                   top_n: int = TOP_N) -> DataFrame:
     """Recall of probed search against exhaustive search, per valid query arrival."""
-    keyed, ranked = _per_probe_scores(spark, folder, top_n)
-    per_vector = _recall_by_nprobe(ranked, [nprobe], top_n).drop("nprobe")
-    return (keyed.join(per_vector, ["k1", "k2"], "left")
-            .select("seq", "query_id",
-                    F.coalesce(F.col("n_exact"), F.lit(0)).alias("n_exact"),
-                    F.coalesce(F.col("n_hit"), F.lit(0)).alias("n_hit"))
-            .withColumn("recall", F.when(F.col("n_exact") > 0,
-                                         F.col("n_hit") / F.col("n_exact"))))
+    with releasing():
+        counts = compare_searches(inputs.queries(spark, folder), inputs.corpus(spark, folder),
+                                  [inputs.centers(spark, folder)], [(0, nprobe)], top_n)
+        return written(counts.select("seq", "query_id", "n_exact", F.col("n_hit")[0].alias("n_hit"))
+                       .withColumn("recall", F.try_divide("n_hit", "n_exact")), "recall")
+
+
+def _mean_recalls(counts: DataFrame, searches: int) -> DataFrame:
+    """``search, queries, mean_recall`` over the queries that have an exact answer."""
+    each = [F.struct(F.lit(i).alias("search"), F.try_divide(F.col("n_hit")[i], "n_exact").alias("recall"))
+            for i in range(searches)]
+    return counts.select(F.inline(F.array(*each))).groupBy("search").agg(
+        F.count("recall").alias("queries"), F.avg("recall").alias("mean_recall"))
 
 
 def nprobe_recall_curve(spark: SparkSession, folder: str, nprobes=RECALL_NPROBES,
                         top_n: int = TOP_N) -> DataFrame:
-    """Mean recall over valid query arrivals for several numbers of probed clusters.
+    """Mean recall over valid query arrivals for several numbers of probed clusters."""
+    with releasing():
+        counts = compare_searches(inputs.queries(spark, folder), inputs.corpus(spark, folder),
+                                  [inputs.centers(spark, folder)], [(0, p) for p in nprobes], top_n)
+        return written(_mean_recalls(counts, len(nprobes)).where("queries > 0").select(
+            F.get(F.lit(list(nprobes)), F.col("search")).alias("nprobe"), "queries", "mean_recall"), "recall-curve")
 
-    Every cluster is scored once per query vector, keeping its best ``top_n``;
-    the answer for ``nprobe`` is the best ``top_n`` of its first ``nprobe``
-    clusters' lists, so all probe counts share one scoring pass and one window.
+
+def tune_clusters(spark: SparkSession, folder: str, counts: tuple[int, ...] = CLUSTER_COUNTS,
+                  nprobe: int = NPROBE, top_n: int = TOP_N, seed: int = 1) -> DataFrame:
+    """Compare indexes with different numbers ``k`` of clusters, to choose one.
+
+    For each: the ``clusters`` in use, the ``cost`` of the corpus, the mean
+    ``scored_share`` of the corpus that a query is compared with, and the
+    ``mean_recall``.  All models are held against one exact answer.
     """
-    keyed, ranked = _per_probe_scores(spark, folder, top_n)
-    per_vector = _recall_by_nprobe(ranked, list(nprobes), top_n).where(F.col("n_exact") > 0)
-    arrivals = keyed.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("arrivals"))
-    return (per_vector.join(arrivals, ["k1", "k2"])
-            .groupBy("nprobe")
-            .agg(F.sum("arrivals").cast("bigint").alias("queries"),
-                 (F.sum(F.col("arrivals") * F.col("n_hit") / F.col("n_exact"))
-                  / F.sum("arrivals")).alias("mean_recall")))
+    with releasing():
+        corpus = materialize(inputs.corpus(spark, folder))
+        queries = materialize(inputs.queries(spark, folder))
+        models, reports = [], []
+        for i, k in enumerate(counts):
+            model = clustering.kmeans_train(corpus, DIM, k, MAX_ITER, seed)
+            centers = clustering.model_centers(spark, model)
+            labelled = materialize(clustering.assign(corpus, centers))
+            sizes = labelled.groupBy("cluster").agg(F.count("*").alias("n"))
+            share = S.candidate_counts(queries, sizes, centers, nprobe).agg(F.avg("candidates").alias("scored"))
+            use = sizes.agg(F.count("*").cast("int").alias("clusters"), F.sum("n").alias("rows"))
+            reports.append(use.crossJoin(clustering.cluster_cost(labelled, centers)).crossJoin(share).select(
+                F.lit(i).alias("search"), F.lit(k).alias("k"), "clusters", "cost",
+                (F.col("scored") / F.col("rows")).alias("scored_share")))
+            models.append(centers)
+        recalls = compare_searches(queries, corpus, models, [(i, nprobe) for i in range(len(models))], top_n)
+        report = reduce(DataFrame.unionByName, reports).join(_mean_recalls(recalls, len(models)), "search", "left")
+        return written(report.select("k", "clusters", "cost", "scored_share", "mean_recall"), "cluster-counts")
 
 
 def corpus_knn_graph(spark: SparkSession, folder: str, nprobe: int = NPROBE,
