@@ -26,6 +26,11 @@ def image_scan(spark: SparkSession, folder: str) -> DataFrame:
     return images.image_scan(_files(spark, folder))
 
 
+def image_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and readable files by real format and suffix."""
+    return images.format_report(_files(spark, folder))
+
+
 def image_pixels(spark: SparkSession, folder: str) -> DataFrame:
     """One row per pixel of every decodable image."""
     return images.image_pixels(_files(spark, folder))
