@@ -140,7 +140,9 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents labelled as good; their ids are stored, so Spark knows if it can broadcast them."""
+    good = stored(labels.filter("quality = 1").select("doc_id").distinct(), "good-ids")
+    return docs.join(good, "doc_id", "left_semi")
 
 
 def learned_cutoffs(good: DataFrame) -> DataFrame:
