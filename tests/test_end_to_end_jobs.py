@@ -3,7 +3,7 @@
 import pytest
 
 from huescope.operators.index import load_index
-from huescope.plans import images, index
+from huescope.plans import images, index, search
 from pngs import png
 
 RED, BLUE = 15, 15 * 256  # bins of (255, 0, 0) and (0, 0, 255)
