@@ -12,7 +12,9 @@ def _plan(df):
 
 
 def test_search_plan_shape(spark, small):
-    plan = _plan(search.search_batch(spark, small))
+    # The job stores its result, so the plan is that of the search it runs.
+    index, centers = search.corpus_index(spark, small)
+    plan = _plan(S.search(inputs.queries(spark, small), index, centers))
     assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
