@@ -68,6 +68,8 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     distance and a safety margin of two rounding units, then the survivors are
     scored exactly.  Returns ``k1, k2, id, path, distance``.  With a column ``homes`` in ``right``, that is
     returned as well, and so are all rows that equal the last in distance and id.
+    With times ``at`` in ``left`` and ``since`` in ``right``, a query does not see rows
+    that are newer than itself.
     """
     fields = [("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.string()),
               ("path", pa.string()), ("distance", pa.float64())]
@@ -107,6 +109,10 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
     k1 = left.column("k1").to_numpy()
     k2 = left.column("k2").to_numpy()
 
+    timed = "since" in right.column_names
+    if timed:
+        at, since = left.column("at").to_numpy(), right.column("since").to_numpy()[cand]
+
     out_k1, out_k2, out_row, out_d = [], [], [], []
     step = max(1, min(nq, _BLOCK // max(1, len(h_bins), width, n_cand)))
     for a in range(0, nq, step):
@@ -122,13 +128,16 @@ def score_bucket(left: pa.Table, right: pa.Table, dim: int, top_n: int,
         if len(h_bins):
             shared[:, nonempty] = np.add.reduceat(mins, starts, axis=1)
         ticks = _approx_ticks(1.0 - shared, digits)[:, cand]
+        unseen = 2 * 10 ** digits  # beyond any distance
+        if timed:
+            ticks[since[None, :] > at[a:b, None]] = unseen
         key = ticks * (nh + 1) + cand_rank[None, :]
         if keep < n_cand:
             top = np.argpartition(key, keep - 1, axis=1)[:, :keep]
         else:
             top = np.broadcast_to(np.arange(n_cand), (b - a, n_cand))
         cutoff = np.take_along_axis(ticks, top, axis=1).max(axis=1)
-        r_idx, s_idx = np.nonzero(ticks <= cutoff[:, None] + 2)
+        r_idx, s_idx = np.nonzero((ticks <= cutoff[:, None] + 2) & (ticks < unseen))
         h_idx = cand[s_idx]
         approx = 1.0 - shared[r_idx, h_idx]
         scaled = approx * 10.0 ** digits

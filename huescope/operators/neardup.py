@@ -14,7 +14,8 @@ bins before the first shared one cannot contribute to the overlap
 (positional filtering, as in PPJoin).  Last, the weights summed over 64
 coarse groups of bins bound the overlap from above (a sum of minima over
 groups is at least the sum over bins), a cheap check on short dense arrays
-before the exact score.
+before the exact score.  Rows that share a hot bin are compared in several
+tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huescope.functions.partitioning import written
+from huescope.operators.components import connected_components
 from huescope.schema import DIM, ROUND_DIGITS
 
 # Bins per coarse group of the upper-bound check.
 GROUP_WIDTH = 64
+# Rows of one cluster whose prefixes share a bin are compared in parts of this size.
+HOT_BIN = 4096
 
 
 _DEC = "decimal(38,24)"
@@ -85,10 +90,12 @@ def candidate_pairs(index: DataFrame, threshold: float):
         F.array(e["df"])))
     dense_df = (freq.agg(F.sort_array(F.collect_list(F.struct("bin", "df"))).alias("f"))
                 .select(F.flatten(runs).alias("dfarr")))
-    keyed = (rows.withColumn("row", F.xxhash64("id", "features", "cluster"))
-             .withColumn("coarse", coarse_groups(F.col("features"))))
+    # Two independent 64-bit hashes name a row.
+    row = F.struct(F.xxhash64("id", "features", "cluster").alias("h1"),
+                   F.xxhash64(F.lit("row"), "cluster", "features", "id").alias("h2"))
+    keyed = rows.withColumn("row", row).withColumn("coarse", coarse_groups(F.col("features")))
     ordered = (keyed.crossJoin(F.broadcast(dense_df))
-               .select("row", "cluster", F.sort_array(F.transform("features", lambda e: F.struct(
+               .select("row", "cluster", "coarse", F.sort_array(F.transform("features", lambda e: F.struct(
                    F.get(F.col("dfarr"), e["bin"]).alias("df"), e["bin"].alias("bin"),
                    e["weight"].alias("weight")))).alias("ord")))
     total = F.aggregate("ord", F.lit(0.0).cast("double"), lambda s, e: s + e["weight"])
@@ -102,34 +109,55 @@ def candidate_pairs(index: DataFrame, threshold: float):
             (acc["rest"] - e["weight"]).alias("rest"),
             F.array_append(acc["bins"], F.struct(e["bin"].alias("bin"),
                                                  acc["rest"].alias("rest"))).alias("bins"))))
-    posting = (ordered.select("row", "cluster", F.explode(prefix["bins"]).alias("p"))
-               .select("row", "cluster", F.col("p")["bin"].alias("bin"),
-                       F.col("p")["rest"].alias("rest")))
-    pairs = (posting.alias("a").join(posting.alias("b"), ["cluster", "bin"])
-             .where((F.col("a.row") != F.col("b.row"))
-                    & (F.least(F.col("a.rest"), F.col("b.rest")) >= F.lit(need)))
-             .select(F.col("a.row").alias("ra"), F.col("b.row").alias("rb"))
-             .distinct())
+    posting = written(ordered.select("row", "cluster", "coarse", F.explode(prefix["bins"]).alias("p"))
+                      .select("row", "cluster", "coarse", "p.bin", "p.rest"), "prefixes")
+    parts = posting.groupBy("cluster", "bin").agg(F.ceil(F.count("*") / HOT_BIN).alias("parts")).where(
+        F.col("parts") > 1)
+    split = posting.join(parts, ["cluster", "bin"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = split.withColumn("part", F.pmod(F.col("row.h1"), "parts")).alias("a")
+    right = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("b")
     # Upper bound from coarse groups; a small slack keeps rounding from
     # dropping a true match (the exact score decides afterwards).
-    ca = keyed.select(F.col("row").alias("ra"), F.col("coarse").alias("ca"))
-    cb = keyed.select(F.col("row").alias("rb"), F.col("coarse").alias("cb"))
-    bound = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)),
+    bound = F.aggregate(F.zip_with("a.coarse", "b.coarse", lambda x, y: F.least(x, y)),
                         F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    pairs = (pairs.join(ca, "ra").join(cb, "rb")
-             .where(bound >= F.lit(need - 1e-6)).select("ra", "rb"))
+    pairs = (left.join(right, ["cluster", "bin", "part"])
+             .where((F.col("a.row") < F.col("b.row"))
+                    & (F.least(F.col("a.rest"), F.col("b.rest")) >= F.lit(need))
+                    & (bound >= F.lit(need - 1e-6)))
+             .select(F.col("a.row").alias("ra"), F.col("b.row").alias("rb"))
+             .distinct())
     return keyed, pairs
 
 
 def verify_pairs(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Score candidate pairs exactly and keep those within ``threshold``."""
-    ka = keyed.select(F.col("row").alias("ra"), F.col("id").alias("id_a"),
-                      F.col("features").alias("fa"))
-    kb = keyed.select(F.col("row").alias("rb"), F.col("id").alias("id_b"),
-                      F.col("features").alias("fb"))
+    ka = keyed.select(F.col("row").alias("ra"), F.col("id").alias("ia"), F.col("features").alias("fa"))
+    kb = keyed.select(F.col("row").alias("rb"), F.col("id").alias("ib"), F.col("features").alias("fb"))
     scored = (pairs.join(ka, "ra").join(kb, "rb")
-              .where(F.col("id_a") < F.col("id_b"))
-              .select("id_a", "id_b",
+              .where(F.col("ia") != F.col("ib"))
+              .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"),
                       intersection_distance(F.col("fa"), F.col("fb")).alias("distance"))
               .where(F.col("distance") <= threshold))
     return scored.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
+
+
+def near_copy_groups(profiles: DataFrame, threshold: float) -> DataFrame:
+    """``path, group_path, files, keep`` for every file that has a near copy.
+
+    ``profiles``: ``path, pixels, features``.  Files within ``threshold`` of each
+    other are linked, wherever they lie, and a group holds all that links connect.
+    Files with the same histogram are one node of that graph, so copies cost no
+    pairs.  ``group_path`` is the group's smallest path; ``keep`` marks the file with
+    the most pixels, among equals the smallest path.
+    """
+    key = F.concat_ws(".", F.xxhash64("features"), F.xxhash64(F.lit("histogram"), "features"))
+    files = written(profiles.withColumn("node", key), "profiles")
+    nodes = files.groupBy("node").agg(F.first("features").alias("features"))
+    links = near_duplicates(nodes.select(F.col("node").alias("id"), "features", F.lit(0).alias("cluster")), threshold)
+    roots = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    placed = files.select("path", "pixels", "node").join(roots, "node", "left").select(
+        "path", F.coalesce("root", "node").alias("root"), F.struct((-F.col("pixels")).alias("size"), "path").alias("order"))
+    groups = placed.groupBy("root").agg(F.min("path").alias("group_path"), F.count("*").alias("files"),
+                                        F.min("order").alias("best")).where("files > 1")
+    return placed.join(groups, "root").select(
+        "path", "group_path", "files", (F.col("order") == F.col("best")).alias("keep"))

@@ -80,10 +80,10 @@ def prepare_index(corpus: DataFrame, centers: DataFrame | None = None) -> DataFr
 
 
 def probes_for(vectors: DataFrame, centers: DataFrame, nprobe: int) -> DataFrame:
-    """``k1, k2, features, probe_rank, cluster, sqdist`` for distinct vectors."""
+    """``k1, k2, features`` of distinct vectors, and other columns, with ``probe_rank, cluster, sqdist``."""
     routed = route(vectors, centers, nprobe, "features", "_p")
-    return (routed.select("k1", "k2", "features", F.posexplode("_p").alias("_r", "_s"))
-            .select("k1", "k2", "features", (F.col("_r") + 1).alias("probe_rank"),
+    return (routed.select(*vectors.columns, F.posexplode("_p").alias("_r", "_s"))
+            .select(*vectors.columns, (F.col("_r") + 1).alias("probe_rank"),
                     F.col("_s")["cluster"].alias("cluster"), F.col("_s")["sqdist"].alias("sqdist")))
 
 
@@ -97,7 +97,8 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     ``homes`` if the index has it) -- partial top lists per bucket or task; callers
     rank across them.  With ``score_dims`` only
     the bins below it count towards the distance; a corpus row without any
-    stays a candidate, at distance 1.
+    stays a candidate, at distance 1.  An index with a time ``since`` is searched by each
+    probe as it stood at the probe's time ``at``.
     """
     probes = materialize(probes)
     if "path" not in index.columns:
@@ -105,9 +106,10 @@ def score_probes(probes: DataFrame, index: DataFrame, top_n: int = TOP_N, dim: i
     scored = F.col("features")
     if score_dims is not None:
         scored = F.filter(scored, lambda e: e["bin"] < score_dims)
-    query = ["k1", "k2", scored["bin"].alias("qbins"), scored["weight"].alias("qw")]
+    query = ["k1", "k2", scored["bin"].alias("qbins"), scored["weight"].alias("qw"),
+             *(["at"] if "since" in index.columns else [])]
     entry = ["id", "path", scored["bin"].alias("hbins"), scored["weight"].alias("hw"), "copies",
-             *(["homes"] if "homes" in index.columns else [])]
+             *[c for c in ("homes", "since") if c in index.columns]]
     schema = "cluster int, k1 long, k2 long, id string, path string, distance double"
     if "homes" in index.columns:
         schema += ", homes array<int>"

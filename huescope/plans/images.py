@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huescope.functions.partitioning import materialize
+from huescope.functions.partitioning import materialize, releasing, written
 from huescope.functions.records import normal_path, sparse_line
 from huescope.operators import images, manifests
-from huescope.schema import BIN_SIZE
+from huescope.operators.albums import album_relevance as relevance
+from huescope.operators.neardup import near_copy_groups
+from huescope.plans import inputs
+from huescope.schema import BIN_SIZE, NPROBE, TOP_N
 from huescope.session import run_dir
 from huescope.sources.tables import read_table
 
@@ -49,14 +52,14 @@ def color_histogram(spark: SparkSession, folder: str, bin_size: int = BIN_SIZE)
 def features_text_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Histograms of all decodable images as sparse text records, written as text."""
     hist = images.color_histogram(_files(spark, folder))
-    lines = hist.select("path", sparse_line(F.col("id"), F.col("features")).alias("line"))
+    lines = written(hist.select("path", sparse_line(F.col("id"), F.col("features")).alias("line")), "feature-lines")
     lines.select("line").write.mode("errorifexists").text(out or run_dir(spark, "features-text"))
     return lines
 
 
 def query_text_from_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Query lines of smoothed images, written as text files a stream can read."""
-    lines = images.query_text(_files(spark, folder))
+    lines = written(images.query_text(_files(spark, folder)), "query-lines")
     lines.select("line").write.mode("errorifexists").text(out or run_dir(spark, "query-text"))
     return lines
 
@@ -140,6 +143,20 @@ def extract_features(spark: SparkSession, folder: str, bin_size: int = BIN_SIZE,
     return extracted
 
 
+def duplicate_groups(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
+    """Groups of near-identical images in the whole collection, and the file of each to keep."""
+    with releasing():
+        profiles = images.image_profiles(_files(spark, folder))
+        return written(near_copy_groups(profiles, threshold), "duplicate-groups")
+
+
+def album_relevance(spark: SparkSession, folder: str, nprobe: int = NPROBE, top_n: int = TOP_N) -> DataFrame:
+    """How often a search with an image finds others of its album, per album."""
+    with releasing():
+        profiles = images.image_profiles(_files(spark, folder), smoothed=True)
+        return written(relevance(profiles, inputs.centers(spark, folder), nprobe, top_n), "album-relevance")
+
+
 def result_images(spark: SparkSession, folder: str, max_hits: int = 9) -> DataFrame:
     """Query image and first hits of every received result record, with file bytes."""
     return manifests.result_images(read_table(spark, folder, "result_lines"),
