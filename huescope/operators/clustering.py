@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from huescope.schema import K, MAX_ITER, ROUND_DIGITS
+from huescope.session import run_dir
 
 # Largest center bank (k * dim doubles) broadcast to every task.  Beyond it,
 # centers are processed in slices that each fit (see ``route``).
@@ -204,40 +205,29 @@ def largest_cluster(sizes: DataFrame) -> DataFrame:
     return sizes.orderBy(F.desc("n"), F.asc("cluster")).limit(1)
 
 
-def _sparse_vector_udf(dim: int):
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+def sparse_vectors(df: DataFrame, dim: int, features: str = "features") -> DataFrame:
+    """The histograms as MLlib sparse vectors, in the column ``vector``.
 
-    def to_vector(features):
-        return SparseVector(dim, [e["bin"] for e in features], [e["weight"] for e in features])
-
-    return F.udf(to_vector, VectorUDT(), useArrow=True)
-
-
-def sparse_vectors(df: DataFrame, dim: int, features: str = "features", out: str = "vector"):
-    """Add an MLlib sparse vector column holding the histogram (Arrow-batched).
-
-    MLlib has no built-in constructor for sparse vectors; a dense array
-    would cost ``dim`` doubles per row, about 25 times the sparse size here.
+    MLlib has no function that makes sparse vectors.  Parquet holds one as a struct,
+    so the structs are written to shared storage and read back as vectors.
     """
-    return df.withColumn(out, _sparse_vector_udf(dim)(F.col(features)))
+    from pyspark.ml.linalg import VectorUDT
+    parts = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(dim).alias("size"),
+                     F.col(features)["bin"].alias("indices"), F.col(features)["weight"].alias("values"))
+    path = run_dir(df.sparkSession, "vectors")
+    df.select(parts.alias("vector")).write.parquet(path)
+    return df.sparkSession.read.schema(T.StructType().add("vector", VectorUDT())).parquet(path)
 
 
 def kmeans_train(corpus: DataFrame, dim: int, k: int = K, max_iter: int = MAX_ITER,
                  seed: int = 1):
     """Fit MLlib k-means on the histograms; returns the fitted model.
 
-    The training input is persisted for the iterations and released after.
+    MLlib keeps its input cached while it iterates.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark import StorageLevel
-    data = sparse_vectors(corpus.select("features"), dim).select("vector")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vector",
-                       predictionCol="cluster").fit(data)
-    finally:
-        data.unpersist()
-    return model
+    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vector",
+                  predictionCol="cluster").fit(sparse_vectors(corpus, dim))
 
 
 def model_centers(spark, model) -> DataFrame:
