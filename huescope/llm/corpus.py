@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huescope.session import run_dir
 from huescope.sources.tables import read_table
 
+TRAINING_BYTES = 32 << 20  # text that a model is fitted on, at most
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -37,3 +39,18 @@ def row_hash(*columns: str) -> Column:
     """A 64-bit hash of several columns in which a null counts as a value of its own."""
     parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
     return F.xxhash64(*parts)
+
+
+def training_sample(docs: DataFrame, known: DataFrame, max_bytes: int = TRAINING_BYTES) -> pa.Table:
+    """``doc_id, text`` and the label of the ``known`` documents, by id, for a fit on the driver.
+
+    ``known`` has few rows, one for each ``doc_id``.  If their texts come to more than
+    ``max_bytes``, the longest are left out.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    order = Window.orderBy("size", F.xxhash64("doc_id"), "doc_id")  # over the rows of known
+    chosen = (docs.select("doc_id", size.alias("size")).join(F.broadcast(known), "doc_id")
+              .groupBy(*known.columns).agg(F.sum("size").alias("size"))
+              .withColumn("total", F.sum("size").over(order)).filter(F.col("total") <= max_bytes)
+              .select(*known.columns))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huescope.llm import text_arrays as ta
-from huescope.llm.corpus import documents
+from huescope.llm.corpus import documents, training_sample
 from huescope.session import ship_package
 from huescope.sources.tables import read_table
 
@@ -129,12 +129,12 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, top: int = 2) -> DataFr
     ``ratings`` has ``doc_id`` and ``grade`` (0 to ``top``); of several ratings
     the lowest counts.  The model is fitted on up to ``TRAINING_ROWS`` of them,
     chosen by a hash of the id, and scores whole texts.  Null and empty texts
-    are scored like a text without features.
+    are scored like a text without features, and repeated rows each on their own.
     """
     ship_package(docs.sparkSession)
     known = (ratings.filter("grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").toArrow().sort_by("doc_id")
+    sample = training_sample(docs, known)
     texts = sample.column("text").cast(pa.large_string()).combine_chunks()
     model = docs.sparkSession.sparkContext.broadcast(
         fit(texts, sample.column("grade").to_numpy().astype(np.int64), top))

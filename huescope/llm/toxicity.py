@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huescope.llm import text_arrays as ta
-from huescope.llm.corpus import documents
+from huescope.llm.corpus import documents, training_sample
 from huescope.session import ship_package
 from huescope.sources.tables import read_table
 
@@ -123,13 +123,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The model is fitted on up to ``TRAINING_ROWS`` labelled documents outside
     the held-out third, chosen by a hash of their id.  ``worst_at`` is the
     byte at which the most toxic sentence starts, -1 for a text without words
-    (score 0).  Without labels of both kinds all scores are near 0.
+    (score 0), such as a null one.  Repeated rows are scored each; of several
+    labels of a document, toxic counts.  Without labels of both kinds all scores are near 0.
     """
     ship_package(docs.sparkSession)
     known = (labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
-        "text", "toxic", "doc_id").toArrow().sort_by("doc_id")
+    sample = training_sample(docs, known)
     texts = sample.column("text").cast(pa.large_string()).combine_chunks()
     weights = docs.sparkSession.sparkContext.broadcast(
         fit(texts, sample.column("toxic").to_numpy()) if len(sample) else
