@@ -3,8 +3,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from huescope.functions.kernels import decimal_distance, decimal_distances, score_bucket
 from huescope.operators import clustering, search as S
 from huescope.plans import search as plans
 from huescope.plans.expected_sql import SEARCH_BATCH
@@ -198,3 +200,33 @@ def test_routing_in_slices_matches_one_broadcast(spark):
     key = lambda r: (r["id"], str(r["features"]))
     assert sorted(((key(r), [tuple(p) for p in r["_probes"]]) for r in whole)) == \
         sorted(((key(r), [tuple(p) for p in r["_probes"]]) for r in sliced))
+
+
+def test_decimal_distances_equal_single_sums():
+    rng = np.random.default_rng(5)
+    # Weights with few and with many decimals, some so large that sums exceed one.
+    runs = [np.round(rng.random(n) * rng.choice([0.01, 0.3, 2]), int(rng.integers(2, 17)))
+            for n in rng.integers(1, 30, 500)]
+    starts = np.cumsum([0] + [len(r) for r in runs[:-1]])
+    for digits in (9, 3):
+        got = decimal_distances(np.concatenate(runs), starts, digits)
+        assert got.tolist() == [decimal_distance(r, digits) for r in runs]
+
+
+def test_common_and_rare_bins_in_a_large_bucket():
+    rng = np.random.default_rng(8)
+    corpus = [{0: 0.5, int(b): 0.25, 60: 0.25} if i % 2 else {int(b): 1.0}
+              for i, b in enumerate(rng.integers(1, 50, 2000))]
+    queries = [{0: 0.4, 7: 0.6}, {7: 1.0}, {55: 1.0}, {}]  # the last two share no bin with any row
+    def lists(rows):
+        return (pa.array([list(r) for r in rows], pa.list_(pa.int32())),
+                pa.array([list(r.values()) for r in rows], pa.list_(pa.float64())))
+    (qbins, qw), (hbins, hw) = lists(queries), lists(corpus)
+    left = pa.table({"k1": pa.array(range(4)), "k2": pa.array(range(4)), "qbins": qbins, "qw": qw})
+    right = pa.table({"id": pa.array([f"h{i:04}" for i in range(2000)]), "path": pa.nulls(2000, pa.string()),
+                      "hbins": hbins, "hw": hw, "copies": pa.array([1] * 2000)})
+    got = score_bucket(left, right, 64, 5, 9).to_pylist()
+    for k, q in enumerate(queries):
+        want = sorted((_round(1 - math.fsum(min(w, h.get(b, 0.0)) for b, w in q.items())), f"h{i:04}")
+                      for i, h in enumerate(corpus))[:5]
+        assert sorted((r["distance"], r["id"]) for r in got if r["k1"] == k) == want
