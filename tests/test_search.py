@@ -230,3 +230,9 @@ def test_common_and_rare_bins_in_a_large_bucket():
         want = sorted((_round(1 - math.fsum(min(w, h.get(b, 0.0)) for b, w in q.items())), f"h{i:04}")
                       for i, h in enumerate(corpus))[:5]
         assert sorted((r["distance"], r["id"]) for r in got if r["k1"] == k) == want
+
+
+def test_much_work_is_not_cut_into_many_buckets():
+    # Rows are repeated about as often as the square root of the number of buckets.
+    assert 4e11 / S.pairs_per_bucket(4e11, 12) < 400
+    assert 4e8 / S.pairs_per_bucket(4e8, 12) >= 12
