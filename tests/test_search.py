@@ -5,6 +5,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from huescope.functions.kernels import decimal_distance, decimal_distances, score_bucket
 from huescope.operators import clustering, search as S
@@ -187,6 +188,17 @@ def test_one_query_against_a_large_cluster_is_split_by_rows(spark, monkeypatch):
     assert min((r["distance"], r["id"]) for r in best) == (0.21875, "h099")
 
 
+def test_buckets_of_few_bytes_are_scored_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "PROBE_BYTES", -1)
+    monkeypatch.setattr(S, "LEAST_PAIRS", 10)
+    rows = [(f"h{i:03}", [(0, (i + 1) / 128), (1, 1 - (i + 1) / 128)], i % 20) for i in range(100)]
+    schema = f"id string, features {FEAT}, cluster int"
+    index = S.prepare_index(spark.createDataFrame(rows, schema))
+    probes = spark.createDataFrame(rows, schema).select("features", "cluster", *S.vector_key())
+    scored = S.score_probes(probes, index, top_n=1, dim=4)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_routing_in_slices_matches_one_broadcast(spark):
     rng = np.random.default_rng(17)
     dim = 32
@@ -213,6 +225,13 @@ def test_decimal_distances_equal_single_sums():
         assert got.tolist() == [decimal_distance(r, digits) for r in runs]
 
 
+def test_long_decimals_are_summed_as_whole_numbers(monkeypatch):
+    mins = np.array([0.000052083335123, 0.25, 0.1234567891235])
+    want = decimal_distance(mins, 9)
+    monkeypatch.setattr("huescope.functions.kernels.decimal_distance", None)
+    assert decimal_distances(mins, np.array([0]), 9).tolist() == [want]
+
+
 def test_common_and_rare_bins_in_a_large_bucket():
     rng = np.random.default_rng(8)
     corpus = [{0: 0.5, int(b): 0.25, 60: 0.25} if i % 2 else {int(b): 1.0}
