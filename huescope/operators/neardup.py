@@ -1,69 +1,57 @@
 """Near-duplicate pairs by histogram intersection, without comparing all pairs.
 
-Two histograms ``a`` and ``b`` can be within distance ``t`` only if their
-overlap ``sum_i min(a_i, b_i)`` reaches ``1 - t``.  Order bins from rarest to
-most common across the corpus, and let a histogram's *prefix* be its shortest
-leading run of bins after which less than ``1 - t`` of its weight remains.  If
-two prefixes share no bin, every bin the histograms share lies after one of
-the prefixes, so the overlap is below ``1 - t``.  Hence only rows whose
-prefixes share a bin are candidates (prefix filtering); each candidate pair is
-then scored exactly.  Rare bins come first, so prefixes are short and the
-candidate groups small.  A pair is further dropped when, at a shared prefix
-bin, either row has less than ``1 - t`` of its weight left from that bin on:
-bins before the first shared one cannot contribute to the overlap
-(positional filtering, as in PPJoin).  Last, the weights summed over 64
-coarse groups of bins bound the overlap from above (a sum of minima over
-groups is at least the sum over bins), a cheap check on short dense arrays
-before the exact score.  Rows that share a hot bin are compared in several
-tasks.
+Two histograms are within distance ``t`` only if their overlap, the sum of
+``min(a_i, b_i)``, reaches ``1 - t``.  Beyond that overlap a histogram has at most its
+own weight less ``1 - t``.  So the level of a colour channel, summed over its weights, tells
+the level of the overlap up to that rest.  Every row is put into the cells of levels, in three
+channels, where an overlap of that size could lie; near copies share such a cell.
+The rows of a cell are compared with one another in a NumPy kernel that screens
+pairs by bounds in whole numbers and scores the rest exactly.  Large cells are cut
+into parts, and each two parts are compared in a call of their own.
 """
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huescope.functions.kernels import close_pairs
 from huescope.functions.partitioning import written
 from huescope.operators.components import connected_components
-from huescope.schema import DIM, ROUND_DIGITS
+from huescope.operators.search import pairs_per_bucket
+from huescope.schema import ROUND_DIGITS
+from huescope.session import ship_package
 
-# Bins per coarse group of the upper-bound check.
-GROUP_WIDTH = 64
-# Rows of one cluster whose prefixes share a bin are compared in parts of this size.
-HOT_BIN = 4096
+# Levels of a colour channel, and width of a cell as a share of their range.
+LEVELS = 16
+CELL = 0.125
+# Rows of a hot cell are compared in parts of this size.
+HOT_BIN = 1 << 13
 
 
-_DEC = "decimal(38,24)"
+def level_cells(features: str, need: float) -> F.Column:
+    """Cells, as an array of numbers, in which an overlap of ``need`` or more with a histogram can lie."""
+    def level(e: F.Column, channel: int) -> F.Column:
+        return F.pmod(F.floor(e["bin"] / LEVELS ** channel), F.lit(LEVELS)) / (LEVELS - 1)
 
+    names = ("first", "second", "third")
+    zero = F.struct(F.lit(0.0).alias("weight"), *[F.lit(0.0).alias(c) for c in names])
 
-def intersection_distance(a: F.Column, b: F.Column, digits: int = ROUND_DIGITS) -> F.Column:
-    """``1 - sum_i min(a_i, b_i)`` over two sparse histograms, rounded half up.
+    def cells(s: F.Column) -> F.Column:
+        rest = s["weight"] - need + 1e-9
+        ranges = [F.sequence(F.floor(F.greatest(s[c] - rest, F.lit(0.0)) / CELL), F.floor((s[c] + 1e-9) / CELL))
+                  for c in names]
+        joined = F.flatten(F.transform(ranges[0], lambda a: F.flatten(F.transform(ranges[1], lambda b: F.transform(
+            ranges[2], lambda c: (a * 1024 + b) * 1024 + c)))))
+        return F.when(rest >= 0, joined)
 
-    The minima are summed exactly as decimals of the weights' text, so a
-    value on a rounding boundary rounds the way the written weights say.
-    """
-    merged = F.map_zip_with(F.map_from_entries(a), F.map_from_entries(b),
-                            lambda _, x, y: F.least(F.coalesce(x, F.lit(0.0)),
-                                                    F.coalesce(y, F.lit(0.0))))
-    total = F.aggregate(F.map_values(merged), F.lit(0).cast(_DEC),
-                        lambda s, v: (s + v.cast("string").cast(_DEC)).cast(_DEC))
-    return F.round(F.lit(1).cast(_DEC) - total, digits).cast("double")
-
-
-def coarse_groups(features: F.Column, dim: int = DIM) -> F.Column:
-    """Dense ``array<double>`` of a histogram's weight summed per group of bins."""
-    groups = -(-dim // GROUP_WIDTH)
-    empty = F.array().cast("array<struct<g:int,s:double>>")
-    sparse = F.aggregate(features, empty, lambda acc, e: F.when(
-        (F.size(acc) > 0) & (F.element_at(acc, -1)["g"] == F.floor(e["bin"] / GROUP_WIDTH)),
-        F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
-            F.element_at(acc, -1)["g"].alias("g"),
-            (F.element_at(acc, -1)["s"] + e["weight"]).alias("s")))))
-        .otherwise(F.array_append(acc, F.struct(
-            F.floor(e["bin"] / GROUP_WIDTH).cast("int").alias("g"), e["weight"].alias("s")))))
-    return F.aggregate(sparse, F.array().cast("array<double>"), lambda acc, c: F.concat(
-        acc, F.array_repeat(F.lit(0.0), c["g"] - F.size(acc)), F.array(c["s"])),
-        lambda acc: F.concat(acc, F.array_repeat(F.lit(0.0), F.lit(groups) - F.size(acc))))
+    return F.aggregate(features, zero, lambda s, e: F.struct(
+        (s["weight"] + e["weight"]).alias("weight"),
+        *[(s[c] + e["weight"] * level(e, i)).alias(c) for i, c in enumerate(names)]), cells)
 
 
 def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
@@ -71,74 +59,30 @@ def near_duplicates(index: DataFrame, threshold: float) -> DataFrame:
 
     ``index``: ``id, features, cluster`` (repeats allowed; they are collapsed).
     """
-    keyed, pairs = candidate_pairs(index, threshold)
-    return verify_pairs(keyed, pairs, threshold)
-
-
-def candidate_pairs(index: DataFrame, threshold: float):
-    """Rows keyed by ``row`` and the candidate ``ra, rb`` pairs that survive both filters."""
+    ship_package(index.sparkSession)
     rows = index.select("id", "features", "cluster").distinct()
-    need = 1.0 - threshold - 10.0 ** -ROUND_DIGITS
-    # Global bin order: rarest first.  One row per bin, so the table is bounded
-    # by the histogram dimension and safe to broadcast.
-    freq = (rows.select(F.explode(F.col("features")["bin"]).alias("bin"))
-            .groupBy("bin").agg(F.count(F.lit(1)).alias("df")))
-    # Frequencies laid out densely by bin (zeros for absent bins), one row.
-    runs = F.transform("f", lambda e, j: F.concat(
-        F.array_repeat(F.lit(0), e["bin"] - F.when(j == 0, F.lit(-1))
-                       .otherwise(F.col("f")[j - 1]["bin"]) - 1),
-        F.array(e["df"])))
-    dense_df = (freq.agg(F.sort_array(F.collect_list(F.struct("bin", "df"))).alias("f"))
-                .select(F.flatten(runs).alias("dfarr")))
-    # Two independent 64-bit hashes name a row.
-    row = F.struct(F.xxhash64("id", "features", "cluster").alias("h1"),
-                   F.xxhash64(F.lit("row"), "cluster", "features", "id").alias("h2"))
-    keyed = rows.withColumn("row", row).withColumn("coarse", coarse_groups(F.col("features")))
-    ordered = (keyed.crossJoin(F.broadcast(dense_df))
-               .select("row", "cluster", "coarse", F.sort_array(F.transform("features", lambda e: F.struct(
-                   F.get(F.col("dfarr"), e["bin"]).alias("df"), e["bin"].alias("bin"),
-                   e["weight"].alias("weight")))).alias("ord")))
-    total = F.aggregate("ord", F.lit(0.0).cast("double"), lambda s, e: s + e["weight"])
-    # Walk the rare-first order; a prefix entry records the weight remaining
-    # from it onwards (itself included), the most two rows first sharing that
-    # bin can still overlap.
-    prefix = F.aggregate(
-        "ord", F.struct(total.alias("rest"),
-                        F.array().cast("array<struct<bin:int,rest:double>>").alias("bins")),
-        lambda acc, e: F.when(acc["rest"] < F.lit(need), acc).otherwise(F.struct(
-            (acc["rest"] - e["weight"]).alias("rest"),
-            F.array_append(acc["bins"], F.struct(e["bin"].alias("bin"),
-                                                 acc["rest"].alias("rest"))).alias("bins"))))
-    posting = written(ordered.select("row", "cluster", "coarse", F.explode(prefix["bins"]).alias("p"))
-                      .select("row", "cluster", "coarse", "p.bin", "p.rest"), "prefixes")
-    parts = posting.groupBy("cluster", "bin").agg(F.ceil(F.count("*") / HOT_BIN).alias("parts")).where(
-        F.col("parts") > 1)
-    split = posting.join(parts, ["cluster", "bin"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    left = split.withColumn("part", F.pmod(F.col("row.h1"), "parts")).alias("a")
-    right = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("b")
-    # Upper bound from coarse groups; a small slack keeps rounding from
-    # dropping a true match (the exact score decides afterwards).
-    bound = F.aggregate(F.zip_with("a.coarse", "b.coarse", lambda x, y: F.least(x, y)),
-                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    pairs = (left.join(right, ["cluster", "bin", "part"])
-             .where((F.col("a.row") < F.col("b.row"))
-                    & (F.least(F.col("a.rest"), F.col("b.rest")) >= F.lit(need))
-                    & (bound >= F.lit(need - 1e-6)))
-             .select(F.col("a.row").alias("ra"), F.col("b.row").alias("rb"))
-             .distinct())
-    return keyed, pairs
-
-
-def verify_pairs(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Score candidate pairs exactly and keep those within ``threshold``."""
-    ka = keyed.select(F.col("row").alias("ra"), F.col("id").alias("ia"), F.col("features").alias("fa"))
-    kb = keyed.select(F.col("row").alias("rb"), F.col("id").alias("ib"), F.col("features").alias("fb"))
-    scored = (pairs.join(ka, "ra").join(kb, "rb")
-              .where(F.col("ia") != F.col("ib"))
-              .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"),
-                      intersection_distance(F.col("fa"), F.col("fb")).alias("distance"))
-              .where(F.col("distance") <= threshold))
-    return scored.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
+    cell = F.explode(level_cells("features", 1.0 - threshold - 10.0 ** -ROUND_DIGITS)).alias("cell")
+    placed = written(rows.select("id", F.col("features")["bin"].alias("bins"), F.col("features")["weight"].alias(
+        "weights"), "cluster", cell), "cells")
+    sizes = placed.groupBy("cluster", "cell").agg(F.count("*").alias("n")).where("n > 1")
+    pairs = sizes.agg(F.sum(F.col("n") * F.col("n").cast("double"))).first()[0] or 0
+    tasks = math.ceil(pairs / pairs_per_bucket(pairs, index.sparkSession.sparkContext.defaultParallelism)) or 1
+    # A row meets every part of its cell, its own included.
+    parts = placed.join(sizes.withColumn("parts", F.ceil(F.col("n") / HOT_BIN)), ["cluster", "cell"]).withColumn(
+        "part", F.pmod(F.xxhash64("id", "bins", "weights"), "parts"))
+    met = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "cluster", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part", "id", "bins", "weights")
+    keys = ["cluster", "cell", "low", "high"]
+
+    def compare(key: tuple, both: pa.Table) -> pa.Table:
+        low, high = (both.filter(pc.equal(both.column("part"), part)) for part in key[2:])
+        return close_pairs(low, high, threshold, ROUND_DIGITS)
+
+    found = met.repartition(tasks, *keys).groupBy(*keys).applyInArrow(
+        compare, "ia string, ib string, distance double")
+    return found.groupBy(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b")).agg(
+        F.min("distance").alias("distance"))
 
 
 def near_copy_groups(profiles: DataFrame, threshold: float) -> DataFrame:

@@ -37,6 +37,14 @@ def test_near_copy_groups_follow_chains(spark):
     assert neardup.near_copy_groups(files.limit(0), 0.05).count() == 0
 
 
+def test_only_histograms_of_like_levels_share_a_cell(spark):
+    rows = [("dark", [(0, 0.5), (17, 0.5)]), ("darker", [(0, 0.54), (17, 0.46)]), ("light", [(17, 0.04), (4095, 0.96)])]
+    cells = {r["id"]: set(r["cells"]) for r in spark.createDataFrame(rows, f"id string, features {FEAT}").select(
+        "id", neardup.level_cells("features", 0.95).alias("cells")).collect()}
+    assert cells["dark"] & cells["darker"]
+    assert not cells["dark"] & cells["light"]  # though they share a bin
+
+
 def test_near_duplicates_of_a_hot_bin_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(neardup, "HOT_BIN", 3)
     rows = [(f"i{n:02d}", [(0, 0.5 + n / 100), (1, 0.5 - n / 100)], 0) for n in range(20)]
