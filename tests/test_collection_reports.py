@@ -45,6 +45,13 @@ def test_only_histograms_of_like_levels_share_a_cell(spark):
     assert not cells["dark"] & cells["light"]  # though they share a bin
 
 
+def test_near_copies_on_both_sides_of_a_cell_are_grouped(spark):
+    # All levels of /a lie just below the border of a cell, those of /b just above.
+    files = spark.createDataFrame([("/a", 1, [(0, 0.88), (4095, 0.12)]), ("/b", 2, [(0, 0.87), (4095, 0.13)])],
+                                  f"path string, pixels long, features {FEAT}")
+    assert {r["path"]: r["keep"] for r in neardup.near_copy_groups(files, 0.05).collect()} == {"/a": False, "/b": True}
+
+
 def test_near_duplicates_of_a_hot_bin_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(neardup, "HOT_BIN", 3)
     rows = [(f"i{n:02d}", [(0, 0.5 + n / 100), (1, 0.5 - n / 100)], 0) for n in range(20)]
