@@ -43,14 +43,14 @@ from huescope.schema import DIM, NPROBE, ROUND_DIGITS, TOP_N
 from huescope.session import ship_package
 
 # Work bound of one scoring call, in (query, corpus row) pairs: a few minutes
-# of kernel time.  Less work is shared out so that each core gets some calls, of
-# at least LEAST_PAIRS.  A cluster with more pairs is cut into several buckets;
+# of kernel time.  Less work is shared out so that each core gets many calls, which evens
+# out how long they take, of at least LEAST_PAIRS.  A cluster with more pairs is cut into several buckets;
 # the split between query slices and corpus slices is chosen to repeat as few
 # rows as possible (a probe is repeated once per corpus slice, a corpus row
 # once per query slice), so large buckets keep the shuffle small.
 PAIRS_PER_BUCKET = 1 << 30
 LEAST_PAIRS = 1 << 22
-CALLS_PER_CORE = 4
+CALLS_PER_CORE = 12
 # Rows of either side in one scoring call, which bounds its memory when a
 # large cluster is probed by few queries.
 ROWS_PER_BUCKET = 1 << 16

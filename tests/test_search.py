@@ -255,3 +255,8 @@ def test_much_work_is_not_cut_into_many_buckets():
     # Rows are repeated about as often as the square root of the number of buckets.
     assert 4e11 / S.pairs_per_bucket(4e11, 12) < 400
     assert 4e8 / S.pairs_per_bucket(4e8, 12) >= 12
+
+
+def test_large_searches_are_shared_out_finely():
+    assert S.pairs_per_bucket(1.2e10, 8) * 8 * 10 <= 1.2e10
+    assert S.pairs_per_bucket(1e6, 8) == S.LEAST_PAIRS
