@@ -260,3 +260,17 @@ def test_much_work_is_not_cut_into_many_buckets():
 def test_large_searches_are_shared_out_finely():
     assert S.pairs_per_bucket(1.2e10, 8) * 8 * 10 <= 1.2e10
     assert S.pairs_per_bucket(1e6, 8) == S.LEAST_PAIRS
+
+
+def test_a_query_is_cached_once_however_many_clusters_it_probes(spark, monkeypatch):
+    rng = np.random.default_rng(23)
+    dim = 32
+    cdf = spark.createDataFrame([(c, [float(x) for x in rng.random(dim) / dim]) for c in range(4)],
+                                "cluster int, center array<double>")
+    index = S.prepare_index(spark.createDataFrame(_random_hists(rng, 20, dim), f"id string, features {FEAT}"), cdf)
+    queries = spark.createDataFrame([(i, q, f) for i, (q, f) in enumerate(_random_hists(rng, 12, dim, prefix="q"))],
+                                    f"seq bigint, query_id string, features {FEAT}")
+    held, materialize = [], S.materialize
+    monkeypatch.setattr(S, "materialize", lambda df: held.append(df) or materialize(df))
+    S.search(queries, index, cdf, 3, 5, dim).collect()
+    assert [df.count() for df in held if "features" in df.columns] == [12, 12]
