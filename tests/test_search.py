@@ -274,3 +274,13 @@ def test_a_query_is_cached_once_however_many_clusters_it_probes(spark, monkeypat
     monkeypatch.setattr(S, "materialize", lambda df: held.append(df) or materialize(df))
     S.search(queries, index, cdf, 3, 5, dim).collect()
     assert [df.count() for df in held if "features" in df.columns] == [12, 12]
+
+
+def test_candidates_are_counted_without_shuffling_histograms(spark):
+    cdf = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [9.0, 9.0])], "cluster int, center array<double>")
+    sizes = spark.createDataFrame([(0, 5), (2, 7)], "cluster int, n bigint")
+    queries = spark.createDataFrame([(1, "a", [(0, 1.0)]), (1, "a", [(0, 1.0)]), (2, "b", [(1, 1.0)])],
+                                    f"seq bigint, query_id string, features {FEAT}")
+    counts = S.candidate_counts(queries, sizes, cdf, 1)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 5), (1, "a", 5), (2, "b", 0)]
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("Join") == 1
